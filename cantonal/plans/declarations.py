@@ -67,3 +67,19 @@ def period_fields(stored_totals: DataFrame) -> DataFrame:
 
 def period_fields_job(spark: SparkSession, root: str) -> DataFrame:
     return period_fields(table(spark, root, "opening_totals"))
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables.
+DERIVED_TOTALS_SQL = """
+SELECT id, total_purchases, total_sales,
+       purchases_12 + purchases_0 + purchases_rise AS derived_total_purchases,
+       sales_12 + sales_0 AS derived_total_sales
+FROM declarations
+"""
+
+PERIOD_FIELDS_SQL = """
+SELECT doc_id,
+       CASE WHEN regexp_matches(month, '^\\s*[+-]?[0-9]+\\s*$') THEN TRY_CAST(trim(month) AS INTEGER) END AS month_number,
+       trim(year) || CASE WHEN length(trim(month)) < 2 THEN '0' || trim(month) ELSE trim(month) END AS period
+FROM opening_totals
+"""

@@ -77,3 +77,19 @@ def unmatched_places_job(spark: SparkSession, root: str) -> DataFrame:
     return unmatched_places(
         history_from_lines(spark, root), table(spark, root, "population"), table(spark, root, "canton_shapes")
     )
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables.
+PLACE_DIMENSION_SQL = """
+SELECT l.province, l.canton, p.population
+FROM (SELECT DISTINCT province, canton FROM canton_lookup) l
+LEFT JOIN (SELECT province, canton, max(population) AS population FROM population
+           GROUP BY province, canton) p
+  ON l.province = p.province AND l.canton = p.canton
+"""
+
+PROVINCE_POPULATION_SQL = """
+SELECT province, CAST(sum(population) AS BIGINT) AS population, count(*) AS cantons
+FROM population
+GROUP BY province
+"""

@@ -60,3 +60,30 @@ def declaration_box_stats_approx_job(spark: SparkSession, root: str) -> DataFram
     """Approximate quartiles with exact whiskers and outlier counts of each declaration measure."""
     return box_stats(table(spark, root, "declarations"), MEASURES, approximate=True, list_outliers=False)
 
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for f in DECLARATION_SCHEMA.fields:
+        parts.append(
+            f"SELECT '{f.name}' AS \"column\", '{f.dataType.simpleString()}' AS data_type, "
+            f"count({f.name}) AS non_null, count(*) - count({f.name}) AS nulls FROM declarations"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _describe_sql() -> str:
+    parts = []
+    for m in MEASURES:
+        v = f"CAST({m} AS DOUBLE)"
+        parts.append(
+            f"SELECT '{m}' AS \"column\", count({m}) AS count, avg({v}) AS mean, stddev_samp({v}) AS std, "
+            f"min({v}) AS min, quantile_cont({v}, 0.25) AS q25, quantile_cont({v}, 0.5) AS q50, "
+            f"quantile_cont({v}, 0.75) AS q75, max({v}) AS max FROM declarations"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB dialect) over a view named after the table.
+DECLARATION_NULL_PROFILE_SQL = _null_profile_sql()
+DECLARATION_DESCRIBE_SQL = _describe_sql()

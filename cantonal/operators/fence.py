@@ -16,3 +16,18 @@ from pyspark.sql import functions as F
 
 def projection_fence(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer partitions than the cluster has cores.
+
+    A small export in one unsplittable file would otherwise run a costly per-row parse on one
+    core. Inputs that already have enough partitions (any large table) are left untouched, so
+    this never adds a shuffle at scale. Streaming inputs are returned as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -58,30 +58,27 @@ def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> Dat
     """
     keep = ["partition", "offset", "timestamp", "value"] if keep is None else keep
     text = F.col("value").cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    # The text is parsed once, wrapped in brackets: a single JSON value becomes element 0, and
+    # trailing content after the object ("{..}{..}" or "{..},{..}") makes the parse fail or
+    # shows up as element 1.
     parsed = messages.select(
         *keep,
         F.col("value").isNull().alias("_null"),
         F.is_valid_utf8(text).alias("_utf8"),
-        F.try_parse_json(text).alias("_v"),
-        # Wrapping the text in brackets makes trailing content after the object ("{..}{..}")
-        # invalid, and a second top-level value shows up at index 1.
-        (
-            wrapped.isNotNull()
-            & F.variant_get(wrapped, "$[1]", "variant").isNull()
-            & F.rtrim(text).endswith("}")
-        ).alias("_single"),
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_w"),
+        F.rtrim(text).endswith("}").alias("_ends_object"),
     )
-    v = F.col("_v")
+    w = F.col("_w")
+    v = F.variant_get(w, "$[0]", "variant")
+    fields = F.try_variant_get(v, "$", "map<string,variant>")
     typed = parsed.select(
         *keep,
         "_null",
         "_utf8",
-        "_single",
-        F.schema_of_variant(v).alias("_root"),
-        F.transform_values(
-            F.try_variant_get(v, "$", "map<string,variant>"), lambda _k, x: F.schema_of_variant(x)
-        ).alias("_types"),
+        (fields.isNotNull() & F.variant_get(w, "$[1]", "variant").isNull() & F.col("_ends_object")).alias(
+            "_single"
+        ),
+        F.transform_values(fields, lambda _k, x: F.schema_of_variant(x)).alias("_types"),
         F.try_variant_get(v, "$", _record_type()).alias("_rec"),
     )
     typed = projection_fence(typed)
@@ -95,10 +92,7 @@ def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> Dat
     checks: list[Column] = [
         F.when(F.col("_null"), F.lit("null value")),
         F.when(~F.col("_utf8"), F.lit("invalid utf-8")),
-        F.when(
-            F.col("_root").isNull() | ~F.col("_root").startswith("OBJECT") | ~F.col("_single"),
-            F.lit("not one json object"),
-        ),
+        F.when(~F.col("_single"), F.lit("not one json object")),
     ]
     for wire, col in WIRE_FIELDS:
         if col == "id":
@@ -108,10 +102,13 @@ def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> Dat
         if _KIND[col] != "string":
             present = t.isNotNull() & (t != _NULL_TYPE)
             checks.append(F.when(present & F.col("_rec")[wire].isNull(), F.lit(f"out of range: {wire}")))
-    return typed.select(
-        *keep,
-        *[values[col].alias(col) for _, col in WIRE_FIELDS],
-        F.coalesce(*checks).alias("reason"),
+    # A second fence: filters on ``reason`` then test one column instead of every check.
+    return projection_fence(
+        typed.select(
+            *keep,
+            *[values[col].alias(col) for _, col in WIRE_FIELDS],
+            F.coalesce(*checks).alias("reason"),
+        )
     )
 
 

@@ -314,7 +314,7 @@ def ward_tree(
             membership = materialize(membership, os.path.join(folder, f"membership={rnd}"))
     membership = materialize(membership, os.path.join(folder, "membership=final"))
     if merges is None:
-        empty = spark.createDataFrame([], "step int, left long, right long, height double, size long")
+        empty = spark.createDataFrame([], "step int, left int, right int, height double, size int")
         return empty, membership.select("leaf", "path"), n
     # Steps in order of height; on equal heights earlier rounds first (children before parents).
     stepped = merges.withColumn("step", F.row_number().over(Window.orderBy("h", "round", "a", "b")))
@@ -327,10 +327,10 @@ def ward_tree(
     with_map = _beside(stepped, mapping)
     tree = with_map.select(
         F.col("step").cast("int").alias("step"),
-        F.least(resolve(F.col("a")), resolve(F.col("b"))).alias("left"),
-        F.greatest(resolve(F.col("a")), resolve(F.col("b"))).alias("right"),
+        F.least(resolve(F.col("a")), resolve(F.col("b"))).cast("int").alias("left"),
+        F.greatest(resolve(F.col("a")), resolve(F.col("b"))).cast("int").alias("right"),
         F.col("h").alias("height"),
-        F.col("size").cast("long").alias("size"),
+        F.col("size").cast("int").alias("size"),
     )
     paths = _beside(membership, mapping).select(
         "leaf", F.transform("path", lambda x: F.element_at(F.col("_m"), x)).alias("path")

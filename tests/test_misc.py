@@ -85,3 +85,15 @@ def test_capture_round_trip_and_pushdown(spark, odd):
         assert (obj["TOTAL_VENTAS"] is None) == (src.total_sales is None)
         if src.total_sales is not None:
             assert D(obj["TOTAL_VENTAS"]) == src.total_sales
+
+
+def test_float_amounts_round_half_up_to_cents(spark):
+    import numpy as np
+
+    from cantonal.functions.money import cents
+
+    values = [0.015, 1.005, 2.675, 0.125, 131072.13, 9999999.99, -2.675, 1e7 + 0.005]
+    df = spark.createDataFrame([(float(v),) for v in values], "x float")
+    got = [r.c for r in df.select(cents(F.col("x")).alias("c")).collect()]
+    want = [D(float(np.float32(v))).quantize(D("0.01"), rounding=decimal.ROUND_HALF_UP) for v in values]
+    assert got == want

@@ -22,7 +22,9 @@ Ward, which scale linearly.
 
 from __future__ import annotations
 
+import math
 import os
+import uuid
 from functools import reduce
 
 from pyspark.ml.clustering import KMeans
@@ -219,6 +221,45 @@ def _ward_height(na: Column, nb: Column, ca: Column, cb: Column) -> Column:
     return F.sqrt(F.lit(2.0) * na * nb / (na + nb)) * F.sqrt(sq)
 
 
+# One round of reciprocal-nearest-neighbour Ward merging over the active clusters in {view}:
+# every cluster's nearest neighbour by Ward height (ties to the lower id), then, grouped by the
+# unordered pair {a, nn(a)}, two rows mean the clusters are each other's nearest neighbour and
+# merge into cluster {base} + smallest leaf; one row means cluster a stays as it is. The active
+# set is bounded by the entity count, so its copy for the pairs is broadcast.
+WARD_ROUND_SQL = """
+WITH a AS (SELECT cid AS a_cid, size AS a_size, centroid AS a_centroid, minleaf AS a_minleaf FROM {view}),
+b AS (SELECT cid AS b_cid, size AS b_size, centroid AS b_centroid, minleaf AS b_minleaf FROM {view}),
+pairs AS (
+  SELECT /*+ BROADCAST(b) */ a.*, b.*,
+         sqrt(2.0D * a_size * b_size / (a_size + b_size))
+           * sqrt(aggregate(zip_with(a_centroid, b_centroid, (x, y) -> (x - y) * (x - y)), 0.0D, (s, v) -> s + v)) AS h
+  FROM a JOIN b ON a_cid <> b_cid
+),
+nearest AS (
+  SELECT a_cid, a_size, a_centroid, a_minleaf, min(struct(h, b_cid, b_size, b_centroid, b_minleaf)) AS nn
+  FROM pairs GROUP BY a_cid, a_size, a_centroid, a_minleaf
+),
+grouped AS (
+  SELECT count(*) AS rows_,
+         min(struct(a_cid, a_size, a_centroid, a_minleaf, nn.h AS h, nn.b_cid AS b_cid, nn.b_size AS b_size,
+                    nn.b_centroid AS b_centroid, nn.b_minleaf AS b_minleaf)) AS r
+  FROM nearest GROUP BY least(a_cid, nn.b_cid), greatest(a_cid, nn.b_cid)
+)
+SELECT
+  CASE WHEN rows_ = 2 THEN CAST({base} AS BIGINT) + least(r.a_minleaf, r.b_minleaf) ELSE r.a_cid END AS cid,
+  CASE WHEN rows_ = 2 THEN r.a_size + r.b_size ELSE r.a_size END AS size,
+  CASE WHEN rows_ = 2
+       THEN zip_with(r.a_centroid, r.b_centroid, (x, y) -> (x * r.a_size + y * r.b_size) / (r.a_size + r.b_size))
+       ELSE r.a_centroid END AS centroid,
+  CASE WHEN rows_ = 2 THEN least(r.a_minleaf, r.b_minleaf) ELSE r.a_minleaf END AS minleaf,
+  CASE WHEN rows_ = 2 THEN {round} END AS round,
+  CASE WHEN rows_ = 2 THEN r.a_cid END AS a,
+  CASE WHEN rows_ = 2 THEN r.b_cid END AS b,
+  CASE WHEN rows_ = 2 THEN r.h END AS h
+FROM grouped
+"""
+
+
 def ward_tree(
     spark: SparkSession,
     leaves: DataFrame,
@@ -240,79 +281,44 @@ def ward_tree(
     folder = run_dir(spark, "ward")
     n = leaves.count()
     _check_size(n, max_entities, "the exact Ward tree")
+    cluster = ["cid", "size", "centroid", "minleaf"]
     active = materialize(
-        leaves.select(F.col("leaf").alias("cid"), F.col("size").cast("double").alias("size"), F.col("centroid")),
+        leaves.select(
+            F.col("leaf").alias("cid"),
+            F.col("size").cast("double").alias("size"),
+            F.col("centroid"),
+            F.col("leaf").alias("minleaf"),
+        ),
         os.path.join(folder, "leaves"),
     )
-    membership = leaves.select("leaf", F.col("leaf").alias("cid"), F.array().cast("array<long>").alias("path"))
     merges: DataFrame | None = None
-    next_id = n
     remaining = n
     rnd = 0
     while remaining > 1:
-        a = active.select(F.col("cid").alias("a"), F.col("size").alias("na"), F.col("centroid").alias("ca"))
-        b = active.select(F.col("cid").alias("b"), F.col("size").alias("nb"), F.col("centroid").alias("cb"))
-        # Active clusters are bounded by the entity count checked above.
-        pairs = a.join(F.broadcast(b), F.col("a") != F.col("b")).select(
-            "a", "b", "na", "nb", "ca", "cb", _ward_height(F.col("na"), F.col("nb"), F.col("ca"), F.col("cb")).alias("h")
-        )
-        nearest = pairs.groupBy("a").agg(F.min(F.struct("h", "b")).alias("_nn")).select(
-            "a", F.col("_nn.b").alias("nn"), F.col("_nn.h").alias("h")
-        )
-        mutual = (
-            nearest.alias("x")
-            .join(F.broadcast(nearest.alias("y")), (F.col("x.nn") == F.col("y.a")) & (F.col("y.nn") == F.col("x.a")))
-            .where(F.col("x.a") < F.col("x.nn"))
-            .select(F.col("x.a").alias("a"), F.col("x.nn").alias("b"), F.col("x.h").alias("h"))
-        )
-        # Merges of one round: at most half the active clusters.
-        numbered = mutual.withColumn(
-            "new", F.lit(next_id).cast("long") + F.row_number().over(Window.orderBy("a")) - 1
-        )
-        made = numbered.join(F.broadcast(a), on="a").join(F.broadcast(b), on="b").select(
-            F.col("new").alias("cid"),
-            (F.col("na") + F.col("nb")).alias("size"),
-            F.zip_with(
-                "ca", "cb", lambda x, y: (x * F.col("na") + y * F.col("nb")) / (F.col("na") + F.col("nb"))
-            ).alias("centroid"),
-            F.lit(rnd).alias("round"),
-            "a",
-            "b",
-            "h",
-        )
-        gone = mutual.select(F.explode(F.array("a", "b")).alias("cid"))
-        kept = active.join(F.broadcast(gone), on="cid", how="left_anti").select(
-            "cid",
-            "size",
-            "centroid",
-            F.lit(None).cast("int").alias("round"),
-            F.lit(None).cast("long").alias("a"),
-            F.lit(None).cast("long").alias("b"),
-            F.lit(None).cast("double").alias("h"),
-        )
-        # One job per round: the new active set, with this round's merges flagged, is written
-        # to the run folder and read back, which also cuts the lineage.
-        state = materialize(kept.unionByName(made), os.path.join(folder, f"round={rnd}"))
-        active = state.select("cid", "size", "centroid")
+        view = f"ward_active_{uuid.uuid4().hex}"
+        active.createOrReplaceTempView(view)
+        state = spark.sql(WARD_ROUND_SQL.format(view=view, base=(rnd + 1) * n, round=rnd))
+        # One job per round: the new active set, with this round's merges flagged, is written to
+        # the run folder and read back, which also cuts the lineage.
+        state = materialize(state, os.path.join(folder, f"round={rnd}"))
+        spark.catalog.dropTempView(view)
+        active = state.select(*cluster)
         done = state.where(F.col("round").isNotNull())
         count = done.count()
         if count == 0:
             raise RuntimeError("Ward round found no reciprocal nearest neighbours")
-        moves = done.select(F.explode(F.array("a", "b")).alias("cid"), F.col("cid").alias("new"))
-        membership = membership.join(F.broadcast(moves), on="cid", how="left").select(
-            "leaf",
-            F.coalesce("new", "cid").alias("cid"),
-            F.when(F.col("new").isNotNull(), F.concat("path", F.array("new"))).otherwise(F.col("path")).alias("path"),
-        )
         record = done.select("round", F.col("cid").alias("new"), "a", "b", "h", "size")
         merges = record if merges is None else merges.unionByName(record)
-        next_id += count
         remaining -= count
         rnd += 1
         if rnd % lineage_rounds == 0:
-            # Every few rounds, cut the lineage of the membership that grows round by round.
-            membership = materialize(membership, os.path.join(folder, f"membership={rnd}"))
-    membership = materialize(membership, os.path.join(folder, "membership=final"))
+            # Every few rounds, cut the lineage of the merge list that grows round by round.
+            merges = materialize(merges, os.path.join(folder, f"merges={rnd}"))
+    if merges is not None:
+        merges = materialize(merges, os.path.join(folder, "merges=final"))
+        membership = ancestor_paths(leaves.select("leaf"), merges, rnd, os.path.join(folder, "paths"))
+    else:
+        membership = leaves.select("leaf", F.array().cast("array<long>").alias("path"))
     if merges is None:
         empty = spark.createDataFrame([], "step int, left int, right int, height double, size int")
         return empty, membership.select("leaf", "path"), n
@@ -338,6 +344,28 @@ def ward_tree(
     return tree, paths, n
 
 
+def ancestor_paths(leaves: DataFrame, merges: DataFrame, depth: int, folder: str) -> DataFrame:
+    """``(leaf, path)``: every cluster each leaf was merged into, bottom-up, by pointer doubling.
+
+    Each node starts with its parent; every step appends the path of the last known ancestor,
+    doubling the known length, so ``ceil(log2(depth)) + 1`` joins cover trees of ``depth``
+    levels (a leaf gains at most one ancestor per merge round).
+    """
+    edges = merges.select(F.explode(F.array("a", "b")).alias("node"), F.array(F.col("new")).alias("path"))
+    steps = max(1, math.ceil(math.log2(max(depth, 1)))) + 1
+    for i in range(steps):
+        last = edges.select(F.col("node").alias("_last"), F.col("path").alias("_more"))
+        edges = (
+            edges.withColumn("_last", F.element_at("path", -1))
+            .join(last, on="_last", how="left")
+            .select("node", F.concat("path", F.coalesce("_more", F.array().cast("array<long>"))).alias("path"))
+        )
+        edges = materialize(edges, os.path.join(folder, f"step={i}"))
+    return leaves.join(edges, leaves["leaf"] == edges["node"], "left").select(
+        "leaf", F.coalesce("path", F.array().cast("array<long>")).alias("path")
+    )
+
+
 def cut_tree(paths: DataFrame, n: int, k: int) -> DataFrame:
     """Flat clusters after undoing the last k - 1 merges: ``(leaf, node)`` of each leaf.
 

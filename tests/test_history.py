@@ -82,3 +82,26 @@ def test_dirty_extracts_match_brute_force(spark, odd):
     want = _brute(os.path.join(odd, "history_lines.parquet"))
     got = {(r.file_name, r.line_no): tuple(r)[2:] for r in history_load_job(spark, odd).collect()}
     assert got == want
+
+
+def test_extract_folder_load_and_reload_replaces(spark, tmp_path):
+    from cantonal.plans.history import load_extract_folder, read_history_table
+
+    folder = tmp_path / "extracts"
+    folder.mkdir()
+    header = ";".join(["AÑO", "MES", "CODIGO_SECTOR_N1", "PROVINCIA", "CANTON"] + ["m"] * 9)
+    # Made-up extract lines for the test: one Latin-1 file with a CRLF ending, one UTF-8 file.
+    one = header + "\r\n2020;1;A;CAÑAR;X;1,5;0;0;0;0;0;0;0;1,5\r\nscsc\r\n"
+    two = header + "\n2021;2;B;P;Y;2;0;0;0;0;0;0;0;2\n"
+    (folder / "ventas_2020_00001.csv").write_bytes(one.encode("latin-1"))
+    (folder / "ventas_2021_00002.csv").write_bytes(two.encode("utf-8"))
+    target = str(tmp_path / "history")
+    load_extract_folder(spark, str(folder), target)
+    rows = {(r.file_name, r.line_no): r for r in read_history_table(spark, target).collect()}
+    assert set(rows) == {("ventas_2020_00001.csv", 2), ("ventas_2021_00002.csv", 2)}
+    assert rows[("ventas_2020_00001.csv", 2)].province == "CAÑAR"
+    assert rows[("ventas_2020_00001.csv", 2)].sales_12 == D("1.50")
+    rejects = spark.read.parquet(target + "/_rejects").collect()
+    assert [(r.file_name, r.line_no) for r in rejects] == [("ventas_2020_00001.csv", 3)]
+    load_extract_folder(spark, str(folder), target)
+    assert read_history_table(spark, target).count() == 2

@@ -97,3 +97,18 @@ def test_float_amounts_round_half_up_to_cents(spark):
     got = [r.c for r in df.select(cents(F.col("x")).alias("c")).collect()]
     want = [D(float(np.float32(v))).quantize(D("0.01"), rounding=decimal.ROUND_HALF_UP) for v in values]
     assert got == want
+
+
+def test_two_polls_return_each_row_once(spark, odd, tmp_path):
+    from cantonal.sources.declarations import capture, publish_to_folder, read_cursor
+
+    decl = spark.read.parquet(os.path.join(odd, "declarations.parquet"))
+    topic, state = str(tmp_path / "topic"), str(tmp_path / "state")
+    middle = decl.agg(F.percentile_approx("id", 0.5)).first()[0]
+    first = capture(spark, decl.where(F.col("id") <= middle), publish_to_folder(topic), state)
+    second = capture(spark, decl, publish_to_folder(topic), state)
+    third = capture(spark, decl, publish_to_folder(topic), state)
+    assert first == middle and second == third == decl.agg(F.max("id")).first()[0]
+    assert read_cursor(spark, state) == second
+    published = spark.read.parquet(topic)
+    assert published.count() == decl.count() == published.select("id").distinct().count()

@@ -33,18 +33,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cantonal.operators.fence import beside
 from cantonal.session import ensure_checkpoint_dir, run_dir
 
 MAX_EXACT_ENTITIES = 20000
 
 
-def _beside(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row frame to every row (constant-key broadcast join)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), on="_one").drop(
-        "_one"
-    )
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` (under the shared checkpoint folder) and read it back."""
     df.write.mode("overwrite").parquet(path)
@@ -66,7 +60,7 @@ def standardize(df: DataFrame, column: str, out: str = "z", dims: int | None = N
         F.when(F.col("_sd")[i] == 0, F.lit(0.0)).otherwise((F.col(column)[i] - F.col("_mean")[i]) / F.col("_sd")[i])
         for i in range(dims)
     ]
-    return _beside(df, stats).withColumn(out, F.array(*z)).drop("_mean", "_sd")
+    return beside(df, stats).withColumn(out, F.array(*z)).drop("_mean", "_sd")
 
 
 def pca(df: DataFrame, column: str, k: int) -> tuple[list[list[float]], list[float]]:
@@ -330,7 +324,7 @@ def ward_tree(
     def resolve(c: Column) -> Column:
         return F.coalesce(F.element_at(F.col("_m"), c), c)
 
-    with_map = _beside(stepped, mapping)
+    with_map = beside(stepped, mapping)
     tree = with_map.select(
         F.col("step").cast("int").alias("step"),
         F.least(resolve(F.col("a")), resolve(F.col("b"))).cast("int").alias("left"),
@@ -338,7 +332,7 @@ def ward_tree(
         F.col("h").alias("height"),
         F.col("size").cast("int").alias("size"),
     )
-    paths = _beside(membership, mapping).select(
+    paths = beside(membership, mapping).select(
         "leaf", F.transform("path", lambda x: F.element_at(F.col("_m"), x)).alias("path")
     )
     return tree, paths, n

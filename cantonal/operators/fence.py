@@ -31,3 +31,13 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def beside(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row frame (a global aggregate) to every row of ``df``.
+
+    An equi-join on a constant with the one-row side broadcast: its size is one row.
+    """
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), on="_one").drop(
+        "_one"
+    )

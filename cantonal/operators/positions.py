@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cantonal.operators.fence import beside
+
 
 def with_positions(df: DataFrame, order: str, name: str = "position", buckets: int = 64) -> DataFrame:
     """Add the 0-based position of each row in ascending ``order`` (a unique, non-null numeric column)."""
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(F.col(order).cast("double"), cuts, 10000).alias("_bounds"))
-    placed = _beside(df, bounds)
+    placed = beside(df, bounds)
     placed = placed.withColumn(
         "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(order).cast("double")))
     ).drop("_bounds")
@@ -31,13 +33,6 @@ def with_positions(df: DataFrame, order: str, name: str = "position", buckets: i
     return out.withColumn(name, F.col("_offset") + F.col("_in_bucket") - 1).drop("_bucket", "_in_bucket", "_offset")
 
 
-def _beside(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row frame to every row (equi-join on a constant, broadcast)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), on="_one").drop(
-        "_one"
-    )
-
-
 def assign_ids(df: DataFrame, order: str, start: int, name: str = "new_id") -> DataFrame:
     """Unique, consecutive ids ``start, start + 1, ...`` in ascending ``order``."""
     return with_positions(df, order, "_pos").withColumn(name, F.lit(start).cast("bigint") + F.col("_pos")).drop("_pos")

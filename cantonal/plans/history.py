@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from cantonal.operators.filters import exclude_value, keep_values
 from cantonal.operators.topn import count_rows, sum_of, top_terms, with_share
 from cantonal.operators.totals import key_totals
+from cantonal.plans.live import live_totals_job
 from cantonal.schema import AMOUNT_SUM, KEYS, MEASURES
 from cantonal.session import table
 from cantonal.sources.history import (
+    FIELDS,
     classify_history_lines,
     drop_incomplete,
     header_rows,
@@ -84,8 +86,6 @@ def load_extract_folder(spark: SparkSession, folder: str, target: str, rejects_t
 
 def read_history_table(spark: SparkSession, target: str) -> DataFrame:
     """The stored history table in its column order."""
-    from cantonal.sources.history import FIELDS
-
     return spark.read.parquet(target).select("file_name", "line_no", *FIELDS)
 
 
@@ -167,6 +167,5 @@ def all_years_totals(history: DataFrame, live: DataFrame) -> DataFrame:
 
 
 def all_years_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    from cantonal.plans.live import live_totals_job
-
+    """Sums per key over the historical extracts and the live totals together."""
     return all_years_totals(history_from_lines(spark, root), live_totals_job(spark, root))

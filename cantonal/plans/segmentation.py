@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cantonal.functions.rates import per_capita, rates_array
@@ -25,6 +25,7 @@ from cantonal.operators.clustering import (
     cut_labels,
     kmeans,
     leaf_numbers,
+    number_clusters,
     pca,
     project,
     silhouettes,
@@ -37,6 +38,7 @@ from cantonal.plans.history import cleaned_history, history_from_lines
 from cantonal.plans.places import PLACE, distinct_population
 from cantonal.schema import AMOUNT_SUM, MEASURES
 from cantonal.session import ensure_checkpoint_dir, table
+from cantonal.sources.history import drop_incomplete
 from cantonal.sources.shapes import shape_columns
 
 ALGORITHMS = ("kmeans", "ward")
@@ -113,8 +115,6 @@ def segmentation_from_root(spark: SparkSession, root: str, k: int = 3) -> DataFr
 
 def run_segmentation(spark: SparkSession, history: str, population: str, target: str, k: int = 3) -> DataFrame:
     """Entry point: read the history table and census extract, write the segment table."""
-    from cantonal.sources.history import drop_incomplete
-
     hist = drop_incomplete(spark.read.parquet(history))
     seg = segment(spark, canton_scores(spark, hist, spark.read.parquet(population)), k)
     seg.write.mode("overwrite").parquet(target)
@@ -140,8 +140,6 @@ def pca_variance_job(spark: SparkSession, root: str) -> DataFrame:
     scores = scores_from_root(spark, root)
     rows = [(i + 1, r) for i, r in enumerate(scores.ratios)]
     ratios = spark.createDataFrame(rows, "component int, ratio double")
-    from pyspark.sql import Window
-
     running = Window.orderBy("component").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return ratios.withColumn("cumulative", F.sum("ratio").over(running))
 
@@ -164,14 +162,12 @@ def kmeans_sweep(
         labels = lab if labels is None else labels.join(lab, on=PLACE)
     with_labels = points.join(labels, on=PLACE).withColumn("labels", F.array(*[f"_k{k}" for k in ks]))
     sil = silhouettes(with_labels.checkpoint(), "leaf", ["pc1", "pc2"], "labels")
-    ks_list = list(ks)
     ks_df = spark.createDataFrame(
         [(i, k, c) for i, (k, c) in enumerate(inertias)], "labeling int, k int, inertia double"
     )
     out = ks_df.join(sil, on="labeling", how="left").select(
         "k", "inertia", F.when(F.col("k") == 1, F.lit(0.0)).otherwise(F.col("silhouette")).alias("silhouette")
     )
-    assert len(ks_list) == len(inertias)
     return out
 
 
@@ -271,8 +267,7 @@ def top_populous_cantons(seg: DataFrame, canton_shapes: DataFrame, n: int = 10)
     """The n most populous segmented cantons that have a boundary (a canton counts once)."""
     with_shape = seg.join(canton_shapes.select(*PLACE).distinct(), on=PLACE, how="left_semi")
     top = with_shape.orderBy(F.col("population").desc(), *[F.col(c).asc() for c in PLACE]).limit(n)
-    from pyspark.sql import Window
-
+    # At most n rows: ranking them needs no distribution.
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("population").desc(), *[F.col(c).asc() for c in PLACE]))
     )
@@ -340,8 +335,6 @@ def ward_large_approx(spark: SparkSession, scores: Scores, k: int = 3, micro_clu
     _, paths, n = ward_tree(spark, leaves)
     labels = cut_labels(paths, n, [k]).select(F.col("leaf").alias("cluster"), F.col("labels")[0].alias("_ward"))
     labelled = micro.join(labels, on="cluster").select(*PLACE, F.col("cluster").alias("micro_cluster"), "_ward")
-    from cantonal.operators.clustering import number_clusters
-
     return number_clusters(labelled, PLACE, "_ward", "cluster").select(*PLACE, "micro_cluster", "cluster")
 
 

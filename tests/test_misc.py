@@ -112,3 +112,27 @@ def test_two_polls_return_each_row_once(spark, odd, tmp_path):
     assert read_cursor(spark, state) == second
     published = spark.read.parquet(topic)
     assert published.count() == decl.count() == published.select("id").distinct().count()
+
+
+def test_geojson_features_keep_both_geometry_types(spark, tmp_path):
+    from cantonal.sources.shapes import read_geojson
+
+    # A made-up feature collection for the test.
+    collection = {
+        "type": "FeatureCollection",
+        "features": [
+            {"type": "Feature", "properties": {"DPA_DESPRO": "AZUAY", "DPA_DESCAN": "CUENCA"},
+             "geometry": {"type": "Polygon", "coordinates": [[[-79.0, -2.9], [-78.9, -2.9], [-78.9, -2.8], [-79.0, -2.9]]]}},
+            {"type": "Feature", "properties": {"DPA_DESPRO": "GALAPAGOS", "DPA_DESCAN": "ISABELA"},
+             "geometry": {"type": "MultiPolygon", "coordinates": [[[[-91.0, -1.0], [-90.9, -1.0], [-91.0, -0.9], [-91.0, -1.0]]]]}},
+            {"type": "Feature", "properties": {"DPA_DESPRO": "X", "DPA_DESCAN": None}, "geometry": None},
+        ],
+    }
+    path = tmp_path / "cantons.geojson"
+    path.write_text(json.dumps(collection), encoding="utf-8")
+    shapes = read_geojson(spark, str(path), {"DPA_DESPRO": "province", "DPA_DESCAN": "canton"})
+    boxes = {r.province: r for r in with_bounding_box(shapes, ["province", "canton"]).collect()}
+    assert boxes["AZUAY"].canton == "CUENCA" and boxes["AZUAY"].geometry_type == "Polygon"
+    assert (boxes["GALAPAGOS"].min_lon, boxes["GALAPAGOS"].max_lat) == (-91.0, -0.9)
+    assert boxes["X"].geometry_type is None and boxes["X"].canton is None
+    assert json.loads(boxes["GALAPAGOS"].coordinates)[0][0][0] == [-91.0, -1.0]

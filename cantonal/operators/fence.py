@@ -33,6 +33,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def bucket_count(df: DataFrame, minimum: int = 64) -> int:
+    """How many range buckets to cut a column into: one per shuffle partition, at least ``minimum``.
+
+    Scales with the cluster (shuffle partitions are sized to the data), so each bucket's sort
+    stays a bounded slice however large the input.
+    """
+    return max(minimum, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(minimum))))
+
+
 def beside(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame (a global aggregate) to every row of ``df``.
 

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cantonal.operators.fence import beside
+from cantonal.operators.fence import beside, bucket_count
 
 
-def with_positions(df: DataFrame, order: str, name: str = "position", buckets: int = 64) -> DataFrame:
+def with_positions(df: DataFrame, order: str, name: str = "position", buckets: int | None = None) -> DataFrame:
     """Add the 0-based position of each row in ascending ``order`` (a unique, non-null numeric column)."""
+    buckets = buckets or bucket_count(df)
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(F.col(order).cast("double"), cuts, 10000).alias("_bounds"))
     placed = beside(df, bounds)

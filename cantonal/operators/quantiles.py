@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cantonal.operators.fence import bucket_count
+
 
 def stack_columns(df: DataFrame, columns: list[str], name: str = "column") -> DataFrame:
     """Long format ``(column, value double)`` of the non-null values of ``columns``."""
@@ -31,13 +33,14 @@ def exact_quantiles(
     long: DataFrame,
     probs: list[float],
     by: str = "column",
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per ``by``: one row ``(by, p, value)`` per p."""
+    buckets = buckets or bucket_count(long)
     counts = long.groupBy(by, "value").agg(F.count(F.lit(1)).alias("_n"))
     cut_points = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(by).agg(
-        F.percentile_approx("value", cut_points, 1000).alias("_bounds"),
+        F.percentile_approx("value", cut_points, max(10000, 10 * buckets)).alias("_bounds"),
         F.sum("_n").alias("_total"),
     )
     # One row per column: small, so broadcasting it beside the distinct values is safe.
@@ -77,15 +80,18 @@ def exact_quantiles(
         F.floor("_pos").cast("long").alias("_lo"),
         F.ceil("_pos").cast("long").alias("_hi"),
     )
-    # Targets are (columns x probabilities) rows: a bounded table joined by column.
-    t = F.broadcast(targets)
-    lo = positioned.join(t, on=by).where((F.col("_first") <= F.col("_lo")) & (F.col("_lo") < F.col("_end")))
-    lo = lo.select(by, "p", "_pos", "_lo", F.col("value").alias("_v_lo"))
-    hi = positioned.join(t, on=by).where((F.col("_first") <= F.col("_hi")) & (F.col("_hi") < F.col("_end")))
-    hi = hi.select(by, "p", F.col("value").alias("_v_hi"))
-    both = lo.join(hi, on=[by, "p"])
+    # Targets are (columns x probabilities) rows: a bounded table joined by column. One pass
+    # finds, for every target, the distinct values holding its low and its high rank.
+    lo_in = (F.col("_first") <= F.col("_lo")) & (F.col("_lo") < F.col("_end"))
+    hi_in = (F.col("_first") <= F.col("_hi")) & (F.col("_hi") < F.col("_end"))
+    found = (
+        positioned.join(F.broadcast(targets), on=by)
+        .where(lo_in | hi_in)
+        .groupBy(by, "p", "_pos", "_lo")
+        .agg(F.max(F.when(lo_in, F.col("value"))).alias("_v_lo"), F.max(F.when(hi_in, F.col("value"))).alias("_v_hi"))
+    )
     value = F.col("_v_lo") + (F.col("_pos") - F.col("_lo")) * (F.col("_v_hi") - F.col("_v_lo"))
-    return both.select(by, "p", value.alias("value"))
+    return found.select(by, "p", value.alias("value"))
 
 
 def quantile_columns(quantiles: DataFrame, names: dict[float, str], by: str = "column") -> DataFrame:

@@ -69,7 +69,7 @@ def period_fields_job(spark: SparkSession, root: str) -> DataFrame:
     return period_fields(table(spark, root, "opening_totals"))
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Result SQL (DuckDB dialect) over views named after the tables, for tests.
 DERIVED_TOTALS_SQL = """
 SELECT id, total_purchases, total_sales,
        purchases_12 + purchases_0 + purchases_rise AS derived_total_purchases,

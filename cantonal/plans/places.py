@@ -79,7 +79,7 @@ def unmatched_places_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Result SQL (DuckDB dialect) over views named after the tables, for tests.
 PLACE_DIMENSION_SQL = """
 SELECT l.province, l.canton, p.population
 FROM (SELECT DISTINCT province, canton FROM canton_lookup) l

@@ -84,6 +84,6 @@ def _describe_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-# Reference SQL (DuckDB dialect) over a view named after the table.
+# Result SQL (DuckDB dialect) over a view named after the table, for tests.
 DECLARATION_NULL_PROFILE_SQL = _null_profile_sql()
 DECLARATION_DESCRIBE_SQL = _describe_sql()

@@ -37,7 +37,7 @@ def test_exact_quantiles_against_numpy(spark):
         assert abs(got[p] - float(np.quantile(values, p))) < 1e-9
 
 
-def test_describe_matches_reference_sql(spark, odd):
+def test_describe_matches_result_sql(spark, odd):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW declarations AS SELECT * FROM '{os.path.join(odd, 'declarations.parquet')}'")
     want = {r[0]: r for r in con.execute(DECLARATION_DESCRIBE_SQL).fetchall()}

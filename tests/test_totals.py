@@ -1,4 +1,4 @@
-"""Key totals and the additive merge: golden cases, split invariance, DuckDB reference."""
+"""Key totals and the additive merge: golden cases, split invariance, DuckDB result SQL."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ def test_merge_in_any_split_equals_whole(spark, odd):
     assert whole.exceptAll(step).count() == 0 and step.exceptAll(whole).count() == 0
 
 
-def test_key_totals_match_reference_sql(spark, odd):
+def test_key_totals_match_result_sql(spark, odd):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW declarations AS SELECT * FROM '{os.path.join(odd, 'declarations.parquet')}'")
     want = sorted(con.execute(DECLARATION_KEY_TOTALS_SQL).fetchall(), key=str)

@@ -81,3 +81,21 @@ def test_ward_matches_greedy_on_random_points(spark):
     assert np.allclose([r.height for r in rows], [h for _, _, h, _ in want])
     assert all(rows[i].height <= rows[i + 1].height + 1e-12 for i in range(len(rows) - 1))
     assert tree.where(F.col("left") >= F.col("right")).count() == 0
+
+
+def test_kmeans_is_a_fixed_point(spark):
+    rng = np.random.default_rng(5)
+    pts = np.vstack([rng.normal(c, 0.7, size=(40, 2)) for c in ((0, 0), (4, 1), (1, 5))])
+    df = spark.createDataFrame(
+        [(f"e{i:03d}", float(x), float(y)) for i, (x, y) in enumerate(pts)], "key string, x double, y double"
+    )
+    labelled, cost = kmeans(df, ["key"], ["x", "y"], 3)
+    rows = labelled.join(df, "key").collect()
+    labels = np.array([r.cluster for r in rows])
+    xy = np.array([[r.x, r.y] for r in rows])
+    means = np.array([xy[labels == c].mean(axis=0) for c in range(3)])
+    nearest = np.argmin(((xy[:, None, :] - means[None, :, :]) ** 2).sum(axis=2), axis=1)
+    assert (nearest == labels).all() and sorted(set(labels)) == [0, 1, 2]
+    assert abs(cost - ((xy - means[labels]) ** 2).sum()) < 1e-6
+    firsts = [min(r.key for r in rows if r.cluster == c) for c in range(3)]
+    assert firsts == sorted(firsts)

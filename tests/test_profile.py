@@ -66,3 +66,29 @@ def test_ids_follow_the_order(spark):
     df = spark.createDataFrame([(i,) for i in ids], "source_id long")
     got = {r.source_id: r.new_id for r in assign_ids(df, "source_id", 100).collect()}
     assert got == {s: 100 + i for i, s in enumerate(sorted(ids))}
+
+
+def test_approximate_box_stats_stay_within_rank_bounds(spark, odd):
+    import math
+
+    from cantonal.plans.profiling import declaration_box_stats_approx_job
+    from cantonal.schema import MEASURES
+
+    con = duckdb.connect()
+    path = os.path.join(odd, "declarations.parquet")
+    for r in declaration_box_stats_approx_job(spark, odd).collect():
+        assert r.measure in MEASURES
+        values = sorted(float(v[0]) for v in con.execute(f"SELECT {r.measure} FROM '{path}' WHERE {r.measure} IS NOT NULL").fetchall())
+        m = len(values)
+        assert r["values"] == m
+        for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            lo = min(max(math.floor((p - 0.001) * m), 0), m - 1)
+            hi = min(max(math.ceil((p + 0.001) * m) - 1, 0), m - 1)
+            assert values[lo] <= q <= values[hi]
+        iqr = r.q3 - r.q1
+        low, high = r.q1 - 1.5 * iqr, r.q3 + 1.5 * iqr
+        inside_low = [v for v in values if low <= v <= r.q1]
+        inside_high = [v for v in values if r.q3 <= v <= high]
+        assert r.whisker_low == (min(inside_low) if inside_low else r.q1)
+        assert r.whisker_high == (max(inside_high) if inside_high else r.q3)
+        assert r.outliers == sum(1 for v in values if v < low or v > high)

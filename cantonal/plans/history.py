@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cantonal.operators.fence import spread
 from cantonal.operators.filters import exclude_value, keep_values
 from cantonal.operators.topn import count_rows, sum_of, top_terms, with_share
 from cantonal.operators.totals import key_totals
@@ -34,7 +35,8 @@ JUNK_YEAR = "scsc"
 
 
 def history_from_lines(spark: SparkSession, root: str) -> DataFrame:
-    return parse_history_lines(table(spark, root, "history_lines"))
+    """The typed history rows of the extract-line table."""
+    return parse_history_lines(spread(table(spark, root, "history_lines")))
 
 
 def cleaned_history(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +50,7 @@ def history_load_job(spark: SparkSession, root: str) -> DataFrame:
 
 def history_header_read_job(spark: SparkSession, root: str) -> DataFrame:
     """The extracts read as the analysis notebook reads them (Latin-1, header, text periods)."""
-    return header_rows(read_with_header(table(spark, root, "history_lines")))
+    return header_rows(read_with_header(spread(table(spark, root, "history_lines"))))
 
 
 def write_history(classified: DataFrame, target: str, rejects_target: str) -> None:

@@ -15,6 +15,7 @@ model fits and the Ward rounds do not re-read the facts.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from cantonal.functions.rates import per_capita, rates_array
 from cantonal.operators.clustering import (
     cut_labels,
+    materialize,
     kmeans,
     leaf_numbers,
     number_clusters,
@@ -37,7 +39,7 @@ from cantonal.operators.sampling import random_pick
 from cantonal.plans.history import cleaned_history, history_from_lines
 from cantonal.plans.places import PLACE, distinct_population
 from cantonal.schema import AMOUNT_SUM, MEASURES
-from cantonal.session import ensure_checkpoint_dir, table
+from cantonal.session import ensure_checkpoint_dir, run_dir, table
 from cantonal.sources.history import drop_incomplete
 from cantonal.sources.shapes import shape_columns
 
@@ -64,16 +66,26 @@ class Scores:
 
 
 def canton_scores(spark: SparkSession, cleaned: DataFrame, population: DataFrame) -> Scores:
-    ensure_checkpoint_dir(spark)
-    rated = canton_rates(cleaned, population).checkpoint()
+    """Rates, standardised rates and component scores per canton, written once to the run folder.
+
+    The canton table is one row per canton: writing it (and reading it back) cuts the lineage
+    to the facts, so the model fits and Ward rounds that follow never re-read them.
+    """
+    folder = run_dir(spark, "segmentation")
+    rated = materialize(canton_rates(cleaned, population), os.path.join(folder, "rates"))
     z = standardize(rated, "rates", dims=len(MEASURES))
-    z = leaf_numbers(z, PLACE).checkpoint()
+    z = materialize(leaf_numbers(z, PLACE), os.path.join(folder, "z"))
     components, ratios = pca(z, "z", 2)
     pc1, pc2 = project("z", components)
-    scored = z.withColumn("pc1", pc1).withColumn("pc2", pc2).checkpoint()
+    scored = materialize(z.withColumn("pc1", pc1).withColumn("pc2", pc2), os.path.join(folder, "scores"))
     return Scores(scored, ratios, scored.count())
 
 
+def _keep(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write a small entity-level frame to a fresh run folder and read it back."""
+    return materialize(df, run_dir(spark, label))
+
+
 def scores_from_root(spark: SparkSession, root: str) -> Scores:
     return canton_scores(spark, cleaned_history(spark, root), table(spark, root, "population"))
 
@@ -110,7 +122,7 @@ def segment(spark: SparkSession, scores: Scores, k: int = 3) -> DataFrame:
 
 def segmentation_from_root(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return segment(spark, scores_from_root(spark, root), k).checkpoint()
+    return _keep(spark, segment(spark, scores_from_root(spark, root), k), "segments")
 
 
 def run_segmentation(spark: SparkSession, history: str, population: str, target: str, k: int = 3) -> DataFrame:
@@ -161,7 +173,7 @@ def kmeans_sweep(
         lab = labelled.select(*PLACE, F.col("cluster").alias(f"_k{k}"))
         labels = lab if labels is None else labels.join(lab, on=PLACE)
     with_labels = points.join(labels, on=PLACE).withColumn("labels", F.array(*[f"_k{k}" for k in ks]))
-    sil = silhouettes(with_labels.checkpoint(), "leaf", ["pc1", "pc2"], "labels")
+    sil = silhouettes(_keep(spark, with_labels, "kmeans-labels"), "leaf", ["pc1", "pc2"], "labels")
     ks_df = spark.createDataFrame(
         [(i, k, c) for i, (k, c) in enumerate(inertias)], "labeling int, k int, inertia double"
     )
@@ -190,7 +202,7 @@ def ward_clusters_job(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 def ward_sweep(spark: SparkSession, scores: Scores, ks: range = range(1, 10)) -> DataFrame:
     _, paths, n = ward_paths(spark, scores)
     labels = cut_labels(paths, n, list(ks))
-    points = scores.cantons.select("leaf", "pc1", "pc2").join(labels, on="leaf").checkpoint()
+    points = _keep(spark, scores.cantons.select("leaf", "pc1", "pc2").join(labels, on="leaf"), "ward-labels")
     sil = silhouettes(points, "leaf", ["pc1", "pc2"], "labels")
     ks_df = spark.createDataFrame([(i, k) for i, k in enumerate(ks)], "labeling int, k int")
     return ks_df.join(sil, on="labeling", how="left").select(
@@ -308,7 +320,7 @@ def silhouette_sampled(spark: SparkSession, scores: Scores, s: int = 100, seed:
     """Silhouette of the Ward clustering at k from a seeded sample of s cantons scored against all."""
     _, paths, n = ward_paths(spark, scores)
     labels = cut_labels(paths, n, [k])
-    points = scores.cantons.select("leaf", "pc1", "pc2").join(labels, on="leaf").checkpoint()
+    points = _keep(spark, scores.cantons.select("leaf", "pc1", "pc2").join(labels, on="leaf"), "ward-labels")
     sample = random_pick(points.select("leaf"), s, "leaf", seed=seed)
     sil = silhouettes(points, "leaf", ["pc1", "pc2"], "labels", sample=sample)
     return sil.select(F.col("scored").alias("sampled"), "silhouette")
@@ -328,7 +340,7 @@ def ward_large_approx(spark: SparkSession, scores: Scores, k: int = 3, micro_clu
     points = scores.cantons.select(*PLACE, "pc1", "pc2")
     m = min(micro_clusters, scores.n)
     micro, _ = kmeans(points, PLACE, ["pc1", "pc2"], m, seeds=(1,))
-    micro = micro.join(points, on=PLACE).checkpoint()
+    micro = _keep(spark, micro.join(points, on=PLACE), "micro-clusters")
     leaves = micro.groupBy(F.col("cluster").cast("long").alias("leaf")).agg(
         F.count(F.lit(1)).alias("size"), F.array(F.avg("pc1"), F.avg("pc2")).alias("centroid")
     )

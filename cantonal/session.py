@@ -29,20 +29,17 @@ def work_dir(spark: SparkSession) -> str:
     """The shared working folder of this session.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither is set,
-    as in a local test session, a fresh folder is created and registered for the session.
+    as in a local test session, a fresh local folder is registered as the context's checkpoint
+    folder (the setting itself cannot change once the session runs).
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cantonal-work-"))
         configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        configured = str(configured)
-        if configured.startswith("file:"):
-            configured = configured[len("file:"):]
-        return configured.rstrip("/") or "/"
-    local = tempfile.mkdtemp(prefix="cantonal-work-")
-    spark.conf.set(CHECKPOINT_CONF, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    configured = str(configured)
+    if configured.startswith("file:"):
+        configured = configured[len("file:"):]
+    return configured.rstrip("/") or "/"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -136,3 +136,29 @@ def test_geojson_features_keep_both_geometry_types(spark, tmp_path):
     assert (boxes["GALAPAGOS"].min_lon, boxes["GALAPAGOS"].max_lat) == (-91.0, -0.9)
     assert boxes["X"].geometry_type is None and boxes["X"].canton is None
     assert json.loads(boxes["GALAPAGOS"].coordinates)[0][0][0] == [-91.0, -1.0]
+
+
+def test_work_dir_falls_back_to_a_registered_local_folder():
+    from cantonal.session import work_dir
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Context:
+        folder = None
+
+        def getCheckpointDir(self):
+            return None if self.folder is None else "file:" + self.folder + "/job-1"
+
+        def setCheckpointDir(self, path):
+            self.folder = path
+
+    class Session:
+        conf = Conf()
+        sparkContext = Context()
+
+    session = Session()
+    first = work_dir(session)
+    assert first.endswith("/job-1") and os.path.isdir(session.sparkContext.folder)
+    assert work_dir(session) == first

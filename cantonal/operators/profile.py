@@ -94,7 +94,9 @@ def box_stats(
     A whisker ends at the farthest value within ``whisker`` IQR outside the box, or at the box
     edge when there is none. With ``approximate`` the quartiles come from ``percentile_approx``
     (rank error at most 1/accuracy); whiskers and outliers are then exact given those quartiles.
-    ``list_outliers`` returns them as a sorted array, otherwise as a count.
+    ``list_outliers`` returns them as a sorted array - meant for small inputs such as group sums,
+    since the array of one measure is built in one task - otherwise as a count, which any table
+    size allows.
     """
     long = stack_columns(df, columns, name="measure")
     if approximate:

@@ -30,7 +30,7 @@ from functools import reduce
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cantonal.operators.fence import beside
@@ -293,12 +293,15 @@ def ward_tree(
         active.createOrReplaceTempView(view)
         state = spark.sql(WARD_ROUND_SQL.format(view=view, base=(rnd + 1) * n, round=rnd))
         # One job per round: the new active set, with this round's merges flagged, is written to
-        # the run folder and read back, which also cuts the lineage.
+        # the run folder and read back, which also cuts the lineage; the write itself observes
+        # how many merges the round made.
+        observed = Observation(f"ward_round_{uuid.uuid4().hex}")
+        state = state.observe(observed, F.count_if(F.col("round").isNotNull()).alias("merged"))
         state = materialize(state, os.path.join(folder, f"round={rnd}"))
         spark.catalog.dropTempView(view)
         active = state.select(*cluster)
         done = state.where(F.col("round").isNotNull())
-        count = done.count()
+        count = observed.get["merged"]
         if count == 0:
             raise RuntimeError("Ward round found no reciprocal nearest neighbours")
         record = done.select("round", F.col("cid").alias("new"), "a", "b", "h", "size")

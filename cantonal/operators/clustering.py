@@ -136,14 +136,6 @@ def total_sum_of_squares(points: DataFrame, features: list[str]) -> float:
     return float(sum((stats[f] or 0.0) for f in features) * stats["_n"])
 
 
-def inertia(labelled: DataFrame, features: list[str], label: str = "cluster") -> DataFrame:
-    """Sum of squared distances of points to their cluster means."""
-    means = labelled.groupBy(label).agg(*[F.avg(f).alias(f"_m_{f}") for f in features])
-    joined = labelled.join(F.broadcast(means), on=label)
-    sq = reduce(lambda a, b: a + b, [(F.col(f) - F.col(f"_m_{f}")) ** 2 for f in features])
-    return joined.agg(F.sum(sq).alias("inertia"))
-
-
 def _check_size(n: int, max_entities: int, what: str) -> None:
     if n > max_entities:
         raise ValueError(
@@ -363,17 +355,6 @@ def ancestor_paths(leaves: DataFrame, merges: DataFrame, depth: int, folder: str
     )
 
 
-def cut_tree(paths: DataFrame, n: int, k: int) -> DataFrame:
-    """Flat clusters after undoing the last k - 1 merges: ``(leaf, node)`` of each leaf.
-
-    A node made at step s is numbered n + s - 1, so the nodes kept by a cut at k are those with
-    number <= 2n - k - 1; a leaf's cluster is its highest kept ancestor, or the leaf itself.
-    """
-    limit = 2 * n - k - 1
-    kept = F.filter("path", lambda x: x <= F.lit(limit))
-    return paths.select("leaf", F.coalesce(F.array_max(kept), F.col("leaf")).alias("node"))
-
-
 def cut_labels(paths: DataFrame, n: int, ks: list[int]) -> DataFrame:
     """``(leaf, labels array<int>)``: for each k, clusters numbered by their smallest leaf."""
     cols = []

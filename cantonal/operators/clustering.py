@@ -33,18 +33,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cantonal.operators.fence import beside
+from cantonal.operators.fence import beside, materialize
 from cantonal.session import ensure_checkpoint_dir, run_dir
 
 MAX_EXACT_ENTITIES = 20000
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (under the shared checkpoint folder) and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _dims(df: DataFrame, column: str) -> int:
     return df.select(F.max(F.size(column))).first()[0] or 0
 

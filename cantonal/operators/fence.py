@@ -27,10 +27,13 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) leave the layout to the optimizer.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def bucket_count(df: DataFrame, minimum: int = 64) -> int:
@@ -50,3 +53,13 @@ def beside(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), on="_one").drop(
         "_one"
     )
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (under the shared working folder) and read it back.
+
+    One job, and the result's lineage starts at the written files, so a lost executor
+    recomputes nothing before them.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from cantonal.functions.rates import per_capita, rates_array
 from cantonal.operators.clustering import (
     cut_labels,
-    materialize,
     kmeans,
     leaf_numbers,
     number_clusters,
@@ -35,6 +34,7 @@ from cantonal.operators.clustering import (
     total_sum_of_squares,
     ward_tree,
 )
+from cantonal.operators.fence import materialize
 from cantonal.operators.sampling import random_pick
 from cantonal.plans.history import cleaned_history, history_from_lines
 from cantonal.plans.places import PLACE, distinct_population

@@ -32,7 +32,9 @@ def work_dir(spark: SparkSession) -> str:
     as in a local test session, a fresh local folder is registered as the context's checkpoint
     folder (the setting itself cannot change once the session runs).
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if not configured:
+        configured = _context_checkpoint_dir(spark)
     if not configured:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cantonal-work-"))
         configured = spark.sparkContext.getCheckpointDir()
@@ -42,11 +44,24 @@ def work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/") or "/"
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # A remote (Spark Connect) session has no context; its folder must come from the setting.
+        return None
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder, and return it."""
     base = work_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
+    if not _context_checkpoint_dir(spark):
+        try:
+            spark.sparkContext.setCheckpointDir(base)
+        except Exception:
+            # A remote session has no context to register it with; jobs then write under
+            # ``base`` themselves and never call ``DataFrame.checkpoint()``.
+            return base
     return base
 
 

@@ -105,3 +105,38 @@ def test_extract_folder_load_and_reload_replaces(spark, tmp_path):
     assert [(r.file_name, r.line_no) for r in rejects] == [("ventas_2020_00001.csv", 3)]
     load_extract_folder(spark, str(folder), target)
     assert read_history_table(spark, target).count() == 2
+
+
+def test_header_reading_matches_brute_force(spark, odd):
+    from decimal import InvalidOperation
+
+    from cantonal.plans.history import history_header_read_job
+
+    rows = duckdb.connect().execute(
+        f"SELECT file_name, line_no, raw FROM '{os.path.join(odd, 'history_lines.parquet')}'"
+    ).fetchall()
+    want = {}
+    for f, n, raw in rows:
+        text = raw.decode("latin-1")
+        if text.endswith("\r"):
+            text = text[:-1]
+        parts = text.split(";")
+        if n == 1 or text == "" or (len(parts) > 2 and parts[1] == "MES" and parts[2] == "CODIGO_SECTOR_N1"):
+            continue
+        if len(parts) != 14:
+            continue
+        vals, ok = [], True
+        for i, p in enumerate(parts):
+            if p == "":
+                vals.append(None)
+            elif i < 5:
+                vals.append(p)
+            else:
+                try:
+                    vals.append(D(p.replace(",", ".")).quantize(D("0.01"), rounding=decimal.ROUND_HALF_UP))
+                except InvalidOperation:
+                    ok = False
+        if ok:
+            want[(f, n)] = tuple(vals)
+    got = {(r.file_name, r.line_no): tuple(r)[2:] for r in history_header_read_job(spark, odd).collect()}
+    assert got == want

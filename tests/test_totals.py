@@ -54,3 +54,38 @@ def test_live_totals_one_row_per_key(spark, odd):
     totals = live_totals_job(spark, odd)
     keys = ["year", "month", "sector", "province", "canton"]
     assert totals.count() == totals.select(*keys).distinct().count()
+
+
+def test_upsert_against_python(spark, odd):
+    import re
+
+    import numpy as np
+
+    from cantonal.plans.live import totals_upsert_job
+
+    keys = ["year", "month", "sector", "province", "canton"]
+    measures = ["sales_12", "sales_0", "exports", "purchases_12", "purchases_0", "imports", "purchases_rise",
+                "total_purchases", "total_sales"]
+    con = duckdb.connect()
+    sums: dict = {}
+
+    def add(key, amounts):
+        slot = sums.setdefault(key, [None] * 9)
+        for i, a in enumerate(amounts):
+            if a is not None:
+                slot[i] = a if slot[i] is None else slot[i] + a
+
+    for row in con.execute(
+        f"SELECT {', '.join(keys + measures)} FROM '{os.path.join(odd, 'declarations.parquet')}' WHERE year = 2022"
+    ).fetchall():
+        add(tuple(row[:5]), list(row[5:]))
+
+    def as_int(text):
+        return int(text.strip()) if text is not None and re.fullmatch(r"\s*[+-]?[0-9]+\s*", text) else None
+
+    cent = D("0.01")
+    for row in con.execute(f"SELECT {', '.join(keys + measures)} FROM '{os.path.join(odd, 'opening_totals.parquet')}'").fetchall():
+        key = (as_int(row[0]), as_int(row[1]), row[2], row[3], row[4])
+        add(key, [None if v is None else D(float(np.float32(v))).quantize(cent, rounding=decimal.ROUND_HALF_UP) for v in row[5:]])
+    got = {tuple(r)[:5]: list(tuple(r)[5:]) for r in totals_upsert_job(spark, odd).collect()}
+    assert got == sums

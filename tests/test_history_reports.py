@@ -73,3 +73,35 @@ def test_province_box_stats_against_numpy(spark, odd):
         assert abs(r.whisker_low - (min(inner_low) if inner_low else q1)) < 1e-3
         assert abs(r.whisker_high - (max(inner_high) if inner_high else q3)) < 1e-3
         assert np.allclose(r.outliers, [x for x in v if x < lo or x > hi])
+
+
+def test_map_joins_keep_every_shape_row(spark, odd):
+    from cantonal.plans.live import live_totals_job
+    from cantonal.plans.live_panels import province_trade_map
+    from cantonal.plans.segmentation import canton_trade_map
+
+    history = history_from_lines(spark, odd)
+    shapes = spark.read.parquet(os.path.join(odd, "canton_shapes.parquet"))
+    sums = collections.defaultdict(lambda: [None, None])
+    for r in history.select("province", "canton", "total_purchases", "total_sales").collect():
+        slot = sums[(r.province, r.canton)]
+        for i, v in enumerate((r.total_purchases, r.total_sales)):
+            if v is not None:
+                slot[i] = v if slot[i] is None else slot[i] + v
+    want = sorted(
+        (
+            (s.province, s.canton, *(sums[(s.province, s.canton)] if s.province is not None and s.canton is not None
+                                     and (s.province, s.canton) in sums else [None, None]))
+            for s in shapes.collect()
+        ),
+        key=str,
+    )
+    got = sorted(
+        ((r.province, r.canton, r.total_purchases, r.total_sales) for r in canton_trade_map(history, shapes).collect()),
+        key=str,
+    )
+    assert got == want
+
+    totals = live_totals_job(spark, odd)
+    province_shapes = spark.read.parquet(os.path.join(odd, "province_shapes.parquet"))
+    assert province_trade_map(totals, province_shapes).count() == province_shapes.count()

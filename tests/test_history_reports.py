@@ -105,3 +105,21 @@ def test_map_joins_keep_every_shape_row(spark, odd):
     totals = live_totals_job(spark, odd)
     province_shapes = spark.read.parquet(os.path.join(odd, "province_shapes.parquet"))
     assert province_trade_map(totals, province_shapes).count() == province_shapes.count()
+
+
+def test_all_years_totals_add_both_sources(spark, odd):
+    from cantonal.plans.history import all_years_totals
+    from cantonal.plans.live import live_totals_job
+    from cantonal.schema import KEYS, MEASURES
+
+    history = history_from_lines(spark, odd)
+    live = live_totals_job(spark, odd)
+    sums: dict = {}
+    for frame in (history, live):
+        for r in frame.select(*KEYS, *MEASURES).collect():
+            slot = sums.setdefault(tuple(r)[:5], [None] * 9)
+            for i, v in enumerate(tuple(r)[5:]):
+                if v is not None:
+                    slot[i] = v if slot[i] is None else slot[i] + v
+    got = {tuple(r)[:5]: list(tuple(r)[5:]) for r in all_years_totals(history, live).collect()}
+    assert got == sums

@@ -162,3 +162,25 @@ def test_work_dir_falls_back_to_a_registered_local_folder():
     first = work_dir(session)
     assert first.endswith("/job-1") and os.path.isdir(session.sparkContext.folder)
     assert work_dir(session) == first
+
+
+def test_bounding_boxes_of_all_shapes(spark, odd):
+    from cantonal.sources.shapes import canton_shapes_read_job
+
+    def points(node):
+        if isinstance(node, list) and node and isinstance(node[0], (int, float)):
+            yield node
+        elif isinstance(node, list):
+            for child in node:
+                yield from points(child)
+
+    got = canton_shapes_read_job(spark, odd).collect()
+    assert len(got) == spark.read.parquet(os.path.join(odd, "canton_shapes.parquet")).count()
+    for r in got:
+        if r.coordinates is None:
+            assert r.min_lon is None and r.geometry_type is None
+            continue
+        pts = list(points(json.loads(r.coordinates)))
+        assert (r.min_lon, r.min_lat, r.max_lon, r.max_lat) == (
+            min(p[0] for p in pts), min(p[1] for p in pts), max(p[0] for p in pts), max(p[1] for p in pts)
+        )

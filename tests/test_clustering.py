@@ -99,3 +99,26 @@ def test_kmeans_is_a_fixed_point(spark):
     assert abs(cost - ((xy - means[labels]) ** 2).sum()) < 1e-6
     firsts = [min(r.key for r in rows if r.cluster == c) for c in range(3)]
     assert firsts == sorted(firsts)
+
+
+def test_scores_properties_on_cantons(spark, sf001):
+    from cantonal.plans.segmentation import pca_variance_job, scores_from_root
+
+    scores = scores_from_root(spark, sf001)
+    rows = scores.cantons.select("z", "pc1", "pc2").collect()
+    z = np.array([r.z for r in rows])
+    assert np.allclose(z.mean(axis=0), 0.0, atol=1e-9)
+    sd = z.std(axis=0)
+    assert np.all(np.isclose(sd, 1.0) | np.isclose(sd, 0.0))
+    pcs = np.array([[r.pc1, r.pc2] for r in rows])
+    assert np.allclose(pcs.mean(axis=0), 0.0, atol=1e-9)
+    assert abs(np.corrcoef(pcs.T)[0, 1]) < 1e-6
+    values, vectors = np.linalg.eigh(np.cov(z.T))
+    order = np.argsort(values)[::-1]
+    for j in range(2):
+        axis = vectors[:, order[j]]
+        axis = axis if axis[np.argmax(np.abs(axis))] > 0 else -axis
+        assert np.allclose(pcs[:, j], z @ axis, atol=1e-6)
+    ratios = [r.ratio for r in pca_variance_job(spark, sf001).orderBy("component").collect()]
+    want = values[order] / values.sum()
+    assert np.allclose(ratios[:7], want[:7], atol=1e-9)

@@ -122,3 +122,24 @@ def test_scores_properties_on_cantons(spark, sf001):
     ratios = [r.ratio for r in pca_variance_job(spark, sf001).orderBy("component").collect()]
     want = values[order] / values.sum()
     assert np.allclose(ratios[:7], want[:7], atol=1e-9)
+
+
+def test_ward_cuts_match_greedy_partitions(spark):
+    rng = np.random.default_rng(23)
+    x = rng.normal(size=(36, 2))
+    leaves = spark.createDataFrame(
+        [(i, 1, [float(a), float(b)]) for i, (a, b) in enumerate(x)], "leaf long, size long, centroid array<double>"
+    )
+    _, paths, n = ward_tree(spark, leaves)
+    ks = [2, 3, 4, 5]
+    got = {r.leaf: r.labels for r in cut_labels(paths, n, ks).collect()}
+    merges = _greedy_ward(x)
+    for j, k in enumerate(ks):
+        members = {i: {i} for i in range(n)}
+        for step, (a, b, _, _) in enumerate(merges[: n - k]):
+            members[n + step] = members.pop(a) | members.pop(b)
+        want = sorted(sorted(m) for m in members.values())
+        groups: dict = {}
+        for leaf, labels in got.items():
+            groups.setdefault(labels[j], set()).add(leaf)
+        assert sorted(sorted(g) for g in groups.values()) == want

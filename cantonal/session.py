@@ -1,14 +1,13 @@
 """Session helpers: table lookup under a root folder and a shared working folder.
 
 Jobs that cut lineage or keep streaming state write under the folder named by the session's
-``spark.checkpoint.dir`` (a shared file system on a cluster). Only when a session has none,
-as in a local test, do we create one.
+``spark.checkpoint.dir`` (a shared file system on a cluster), or under the warehouse folder when
+a session has none.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,22 +25,17 @@ def table_path(root: str, name: str) -> str:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared working folder of this session.
+    """The shared working folder of this session, as a path or URI that Spark's writers take.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither is set,
-    as in a local test session, a fresh local folder is registered as the context's checkpoint
-    folder (the setting itself cannot change once the session runs).
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither is set, a
+    folder under the session's warehouse is used: like the tables there, all executors see it.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
         configured = _context_checkpoint_dir(spark)
     if not configured:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cantonal-work-"))
-        configured = spark.sparkContext.getCheckpointDir()
-    configured = str(configured)
-    if configured.startswith("file:"):
-        configured = configured[len("file:"):]
-    return configured.rstrip("/") or "/"
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
+    return str(configured).rstrip("/") or "/"
 
 
 def _context_checkpoint_dir(spark: SparkSession) -> str | None:

@@ -18,7 +18,7 @@ so no group has to fit into one task and none is capped.
 
 Rows: texts without words (null included) have no links and are groups of their own. Texts of one
 to four words have all their words as their only shingle. Rows that repeat a ``doc_id`` give one
-result row. An empty table gives an empty result. Other columns are ignored.
+result row; rows without one take no part. An empty table gives an empty result. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -302,7 +302,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, size: int = S
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "near-duplicates")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signed = materialize(texts.mapInArrow(_signatures(size), _SIGNATURE), f"{folder}/signatures")
     keyed = signed.groupBy("doc_id").agg(F.min(F.struct("k1", "k2")).alias("k")).select("doc_id", "k.k1", "k.k2")
     classes = keyed.groupBy("k1", "k2").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"))

@@ -158,7 +158,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, keep: Sequence[
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct(*keep).alias("_kept"))
     listed, unindexed = candidates(rows, rules)
     if listed is not None:
-        rows = rows.join(listed, "doc_id", "left")
+        rows = rows.join(listed.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     parts = [
         _spans(r, i) if r.kind in unindexed else F.when(F.array_contains("kinds", r.kind), _spans(r, i))
         for i, r in enumerate(rules)
@@ -168,6 +168,21 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, keep: Sequence[
     return projection_fence(rows.select("_kept", found.alias("found"))).select("_kept.*", "found")
 
 
+def redacted(text: Column, found: Column, rules: Sequence[Rule] = RULES) -> Column:
+    """The text with the kind of secret in place of each span; of overlapping spans the first counts."""
+    kinds = F.array(*[F.lit(f"[{r.kind}]") for r in rules])
+
+    def cut(so_far: Column, s: Column) -> Column:
+        before = F.substring(text, so_far["at"] + 1, s["start"] - so_far["at"])
+        done = F.struct(s["end"].alias("at"), F.concat(so_far["text"], before, kinds[s["number"]]).alias("text"))
+        longer = F.struct(F.greatest(so_far["at"], s["end"]).alias("at"), so_far["text"].alias("text"))
+        return F.when(s["start"] >= so_far["at"], done).otherwise(longer)
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    rest = lambda total: F.concat(total["text"], F.substring(text, total["at"] + 1, F.length(text)))
+    return F.when(F.size(found) > 0, F.aggregate(found, start, cut, rest)).otherwise(text)
+
+
 def span_list(found: Column, rules: Sequence[Rule]) -> Column:
     """Spans as ``kind:start:end``, comma-joined."""
     kinds = F.array(*[F.lit(r.kind) for r in rules])

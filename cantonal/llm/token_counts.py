@@ -19,7 +19,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -154,9 +153,15 @@ def longest_prefix(steps: bytes, budget: int) -> int:
     return int(fits[-1]) + 1 if len(fits) else 0
 
 
-@lru_cache(maxsize=2)
+#: The counter last used in this process; its words help the next task.
+_LAST: dict[bytes, PrefixCounter] = {}
+
+
 def _counter(model: bytes) -> PrefixCounter:
-    return PrefixCounter(model)
+    if model not in _LAST:
+        _LAST.clear()
+        _LAST[model] = PrefixCounter(model)
+    return _LAST[model]
 
 
 def _count(model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -12,7 +12,7 @@ band is a list of its own, and the search reads no more of the lists than it has
 Queries and candidates are packed into blocks, and every pair of blocks is a unit of work with a
 few megabytes, so neither side is broadcast and no task sees all candidates.
 
-Rows: vectors that are null or hold a null or non-finite component take no part. Only vectors of
+Rows: vectors that are null or hold a null or non-finite component, or without an id, take no part. Only vectors of
 the same length are compared. Of rows that repeat a ``vec_id``, the one with the greatest vector
 counts. Scores are exact within 64 bits; larger ones wrap around. An empty table gives no rows.
 """
@@ -46,7 +46,7 @@ def quantized(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """``(vec_id, vector)`` with components ``floor(scale * x)``, one row per usable ``vec_id``."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    usable = vectors.where(F.col("embedding").isNotNull() & finite)
+    usable = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
     return usable.select("vec_id", whole.alias("vector")).groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 

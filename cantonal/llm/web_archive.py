@@ -10,7 +10,7 @@ site lie together), packs them into compressed blocks and keeps a sparse directo
 and last key of each block. ``look_up`` searches the directory, then one block by bisection, and
 gives the file and byte range of each capture; ``read_record`` reads only that range.
 
-Rows: null payloads are empty ones. A null URL gives a record without a target. Repeated rows each
+Rows: null payloads are empty ones. Pages without an id are left out. A null URL gives a record without a target. Repeated rows each
 give a record; copies of the response's own row are responses too. Other columns are ignored.
 """
 
@@ -52,7 +52,7 @@ def base32_sha1(data: Column) -> Column:
 
 def write_archive(pages: DataFrame, folder: str, captured: str = CAPTURED) -> None:
     """Write ``pages (page_id, url, html)`` as WARC files into ``folder``."""
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    rows = pages.where("page_id IS NOT NULL").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("digest", base32_sha1(F.col("html").cast("binary")))
     owners = rows.groupBy("digest").agg(F.max("page_id").alias("owner"), F.count(F.lit(1)).alias("n")).where("n > 1")
     owners = owners.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))).drop("n")

@@ -114,7 +114,9 @@ def compare(template: list[str], words: list[str]) -> tuple[int, int, float, lis
     blocks = [b for b in blocks if abs((b.b + low - b.a) - (seed.b - seed.a)) <= slack]
     if not blocks:
         return 0, 0, 0.0, template, []
-    begin, end = blocks[0].b, blocks[-1].b + blocks[-1].size
+    # Where the template's first or last words are missing, others stand in their place.
+    begin = max(0, blocks[0].b - blocks[0].a)
+    end = min(len(part), blocks[-1].b + len(template) - blocks[-1].a)
     shared = sum(b.size for b in blocks)
     in_template = {i for b in blocks for i in range(b.a, b.a + b.size)}
     in_part = {i for b in blocks for i in range(b.b, b.b + b.size)}

@@ -30,7 +30,7 @@ MOST_REPEATS = 2.0
 BLOCK_WORDS = 1024
 GOLDEN = 0.6180339887498949
 #: Slots or documents that are numbered within one task; offsets between them are summed up first.
-CHUNK = 1 << 16
+CHUNK = 1 << 13
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most_repeats: float) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cantonal.schema import AMOUNT
 
-# An amount written with a decimal comma: optional minus, digits, optional comma and one or two digits.
-DECIMAL_COMMA_PATTERN = r"^-?[0-9]+(,[0-9]{1,2})?$"
+# An amount written with a decimal comma: optional minus, digits, optional comma and one or two digits,
+# to the very end of the text ($ would also match before a final line break).
+DECIMAL_COMMA_PATTERN = r"^-?[0-9]+(,[0-9]{1,2})?\z"
 
 
 def decimal_comma(text: Column) -> Column:

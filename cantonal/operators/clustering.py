@@ -103,7 +103,7 @@ def kmeans(
 ) -> tuple[DataFrame, float]:
     """k-means labels ``cluster`` (numbered by smallest key) and the inertia of the best seed.
 
-    Runs to convergence (tolerance 0), so every point is nearer its own cluster mean than any
+    Runs to convergence (tolerance 0; a run that needs more than ``max_iter`` steps gets more), so every point is nearer its own cluster mean than any
     other. ``k = 1`` needs no model: one cluster, inertia is the total sum of squares.
     """
     vec = points.select(*keys, *features, array_to_vector(F.array(*features)).alias("_features")).cache()
@@ -112,9 +112,14 @@ def kmeans(
             return vec.select(*keys, F.lit(0).alias("cluster")), total_sum_of_squares(points, features)
         best = None
         for seed in seeds:
-            model = KMeans(
-                k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features", predictionCol="_raw"
-            ).fit(vec)
+            limit = max_iter
+            while True:
+                model = KMeans(
+                    k=k, seed=seed, maxIter=limit, tol=0.0, featuresCol="_features", predictionCol="_raw"
+                ).fit(vec)
+                if model.summary.numIter < limit:
+                    break
+                limit *= 4
             cost = model.summary.trainingCost
             if best is None or cost < best[1] - 1e-12:
                 best = (model, cost)

@@ -57,6 +57,11 @@ def duplicate_rows(df: DataFrame, columns: list[str], chunk: int = 10000) -> Dat
     return members.select(*columns, "copies")
 
 
+def _every_column(df: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """One row per column name, so that columns without any value keep their row."""
+    return df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias(name))
+
+
 QUARTILES = {0.25: "q25", 0.5: "q50", 0.75: "q75"}
 
 
@@ -75,9 +80,9 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     )
     quartiles = quantile_columns(exact_quantiles(long, list(QUARTILES)), QUARTILES)
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column"))
-    out = moments.join(quartiles, on="column")
+    out = _every_column(df, columns, "column").join(moments.join(quartiles, on="column"), on="column", how="left")
     return out.select(
-        "column", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
+        "column", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max"
     ).orderBy(order)
 
 
@@ -147,4 +152,7 @@ def box_stats(
         "outliers",
     )
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("measure"))
-    return out.orderBy(order)
+    out = _every_column(df, columns, "measure").join(out, on="measure", how="left")
+    empty = {"outliers": F.array().cast("array<double>") if list_outliers else F.lit(0)}
+    empty |= {"values": F.lit(0)} if approximate else {}
+    return out.withColumns({c: F.coalesce(c, none) for c, none in empty.items()}).orderBy(order)

@@ -18,7 +18,7 @@ from cantonal.operators.topn import count_rows, sum_of, top_terms, with_share
 from cantonal.operators.totals import key_totals
 from cantonal.plans.live import live_totals_job
 from cantonal.schema import AMOUNT_SUM, KEYS, MEASURES
-from cantonal.session import table
+from cantonal.session import stored, table
 from cantonal.sources.history import (
     FIELDS,
     classify_history_lines,
@@ -32,6 +32,8 @@ from cantonal.sources.history import (
 )
 
 JUNK_YEAR = "scsc"
+#: Which load brought which file, beside the history table.
+LOADS, LOAD_SCHEMA = "_loads", "file_name string, load bigint"
 
 
 def history_from_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -53,42 +55,56 @@ def history_header_read_job(spark: SparkSession, root: str) -> DataFrame:
     return header_rows(read_with_header(spread(table(spark, root, "history_lines"))))
 
 
-def write_history(classified: DataFrame, target: str, rejects_target: str) -> None:
-    """Write accepted rows partitioned by year and file, and rejects by file.
+def write_history(
+    classified: DataFrame,
+    target: str,
+    rejects_target: str | None = None,
+    load: int | None = None,
+    replace: bool = True,
+) -> None:
+    """Add classified extract lines to the history table at ``target``, laid out by year and load.
 
-    Partitions are overwritten dynamically, so loading a file again replaces exactly the rows
-    that file produced before (its ``file_name`` partitions) and leaves every other file alone.
+    Every load writes folders of its own and then, in one small file, names the files it brought.
+    A file's valid rows are those of its latest load, so a corrected file replaces all of its old
+    rows and rejects at once, also in years it no longer mentions. Writing a ``load`` again replaces
+    it. With ``replace`` false, files that an earlier load brought are left out.
     """
-    classified = classified.persist()
+    spark = classified.sparkSession
+    known = stored(spark, os.path.join(target, LOADS), LOAD_SCHEMA)
+    if load is None:
+        load = (known.agg(F.max("load")).first()[0] or 0) + 1 if known is not None else 1
+    if not replace and known is not None:
+        classified = classified.join(known.where(F.col("load") != load), "file_name", "left_anti")
+    classified = classified.withColumn("load", F.lit(load).cast("bigint")).persist()
     try:
-        (
-            history_rejects(classified)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .parquet(rejects_target)
-        )
-        (
-            history_rows(classified)
-            .repartition("year", "file_name")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "file_name")
-            .parquet(target)
-        )
+        parts = [
+            (history_rejects(classified).withColumn("load", F.lit(load)), rejects_target or f"{target}/_rejects", []),
+            (history_rows(classified).withColumn("load", F.lit(load)), target, ["year"]),
+            (classified.select("file_name", "load").distinct().coalesce(1), os.path.join(target, LOADS), []),
+        ]
+        for rows, path, by in parts:
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*by, "load").parquet(path)
     finally:
         classified.unpersist()
 
 
 def load_extract_folder(spark: SparkSession, folder: str, target: str, rejects_target: str | None = None) -> None:
     """Entry point: load every extract file of ``folder`` into the history table at ``target``."""
-    lines = read_extract_lines(spark, folder)
-    write_history(classify_history_lines(lines), target, rejects_target or os.path.join(target, "_rejects"))
+    write_history(classify_history_lines(read_extract_lines(spark, folder)), target, rejects_target)
+
+
+def valid_loads(rows: DataFrame, target: str) -> DataFrame:
+    """The rows (or rejects) of each file's latest load; all rows if the table has no loads."""
+    known = stored(rows.sparkSession, os.path.join(target, LOADS), LOAD_SCHEMA)
+    if known is None:
+        return rows
+    return rows.join(known.groupBy("file_name").agg(F.max("load").alias("load")), ["file_name", "load"])
 
 
 def read_history_table(spark: SparkSession, target: str) -> DataFrame:
     """The stored history table in its column order."""
-    return spark.read.parquet(target).select("file_name", "line_no", *FIELDS)
+    return valid_loads(spark.read.parquet(target), target).select("file_name", "line_no", *FIELDS)
 
 
 # ----- historical dashboard panels ---------------------------------------------------------

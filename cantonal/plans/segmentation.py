@@ -36,7 +36,7 @@ from cantonal.operators.clustering import (
 )
 from cantonal.operators.fence import materialize
 from cantonal.operators.sampling import random_pick
-from cantonal.plans.history import cleaned_history, history_from_lines
+from cantonal.plans.history import cleaned_history, history_from_lines, read_history_table
 from cantonal.plans.places import PLACE, distinct_population
 from cantonal.schema import AMOUNT_SUM, MEASURES
 from cantonal.session import ensure_checkpoint_dir, run_dir, table
@@ -127,7 +127,7 @@ def segmentation_from_root(spark: SparkSession, root: str, k: int = 3) -> DataFr
 
 def run_segmentation(spark: SparkSession, history: str, population: str, target: str, k: int = 3) -> DataFrame:
     """Entry point: read the history table and census extract, write the segment table."""
-    hist = drop_incomplete(spark.read.parquet(history))
+    hist = drop_incomplete(read_history_table(spark, history))
     seg = segment(spark, canton_scores(spark, hist, spark.read.parquet(population)), k)
     seg.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
@@ -161,7 +161,7 @@ def pca_scores_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kmeans_sweep(
-    spark: SparkSession, scores: Scores, ks: range = range(1, 10), seeds: tuple[int, ...] = (1,)
+    spark: SparkSession, scores: Scores, ks: range = range(1, 10), seeds: tuple[int, ...] = (1, 2, 3)
 ) -> DataFrame:
     """Inertia and silhouette of k-means for each k."""
     points = scores.cantons.select("leaf", *PLACE, "pc1", "pc2")
@@ -296,7 +296,11 @@ def top_populous_cantons(seg: DataFrame, canton_shapes: DataFrame, n: int = 10)
 
 
 def top_populous_cantons_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_populous_cantons(segmentation_from_root(spark, root), table(spark, root, "canton_shapes"))
+    scores = scores_from_root(spark, root)
+    labelled, _ = kmeans(scores.cantons, PLACE, ["pc1", "pc2"], 3)
+    label = F.col("cluster").cast("int").alias("kmeans_cluster")
+    segments = scores.cantons.join(labelled.select(*PLACE, label), on=PLACE)
+    return top_populous_cantons(segments, table(spark, root, "canton_shapes"))
 
 
 def canton_trade_map(history: DataFrame, canton_shapes: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -38,6 +39,16 @@ def work_dir(spark: SparkSession) -> str:
     return str(configured).rstrip("/") or "/"
 
 
+def stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet files at ``path``, or None if nothing was ever written there. Damaged files fail when read."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def _context_checkpoint_dir(spark: SparkSession) -> str | None:
     try:
         return spark.sparkContext.getCheckpointDir()

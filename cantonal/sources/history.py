@@ -31,6 +31,8 @@ from cantonal.schema import AMOUNT, HISTORY_HEADER, KEYS, MEASURES
 
 FIELDS = KEYS + MEASURES
 TEXT_KEYS = ["sector", "province", "canton"]
+#: A place past the end of any line, for fields that a header does not name.
+NOWHERE = 1 << 30
 
 
 def read_extract_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
@@ -55,7 +57,7 @@ def read_extract_lines(spark: SparkSession, folder: str, pattern: str = "*.csv")
 
 
 def _field(fields: Column, i: int) -> Column:
-    return F.element_at(fields, i + 1)
+    return F.try_element_at(fields, F.lit(i + 1))
 
 
 def classify_history_lines(lines: DataFrame) -> DataFrame:
@@ -127,7 +129,7 @@ def drop_incomplete(history: DataFrame) -> DataFrame:
 def read_with_header(lines: DataFrame) -> DataFrame:
     """The notebook reading: Latin-1 text, a header line, year and month as text.
 
-    Line 1 of a file is its header and is skipped. Empty lines, repeated header lines and lines
+    Line 1 of a file is its header, which says where each field stands, and is skipped. Empty lines, repeated header lines and lines
     without 14 fields are rejects, as are lines with an amount that does not read as a decimal
     after its comma becomes a point (``1.234,50``). Returns rows and rejects in one frame with
     ``status`` and ``reason``.
@@ -136,13 +138,22 @@ def read_with_header(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", drop_final_cr(decode_latin1(F.col("raw"))).alias("text")
     )
     split = decoded.select("*", F.split(F.col("text"), ";", -1).alias("_f"))
+    headers = split.where("line_no = 1").groupBy("file_name").agg(F.min("_f").alias("_h"))
+    places = []
+    for heading in HISTORY_HEADER:
+        # In a UTF-8 file, the heading is as mis-decoded as the rest.
+        misread = heading.encode("utf-8").decode("latin-1")
+        place = F.greatest(F.array_position("_h", heading), F.array_position("_h", misread)).cast("int")
+        places.append(F.when(place > 0, place).otherwise(F.lit(NOWHERE)))
+    headers = headers.select("file_name", F.array(*places).alias("_at"))
+    split = split.join(headers, "file_name", "left")
     f = F.col("_f")
     n = F.size(f)
-    header_like = (_field(f, 1) == HISTORY_HEADER[1]) & (_field(f, 2) == HISTORY_HEADER[2])
+    header_like = F.array_contains(f, HISTORY_HEADER[1]) & F.array_contains(f, HISTORY_HEADER[2])
     values = {}
     bad_amounts = []
     for i, name in enumerate(FIELDS):
-        raw = empty_as_null(_field(f, i))
+        raw = empty_as_null(F.try_element_at(f, F.col("_at")[i]))
         if name in MEASURES:
             values[name] = comma_to_point(raw)
             bad_amounts.append(F.when(raw.isNotNull() & values[name].isNull(), F.lit(f"bad amount: {name}")))

@@ -58,15 +58,15 @@ def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> Dat
     """
     keep = ["partition", "offset", "timestamp", "value"] if keep is None else keep
     text = F.col("value").cast("string")
-    # The text is parsed once, wrapped in brackets: a single JSON value becomes element 0, and
-    # trailing content after the object ("{..}{..}" or "{..},{..}") makes the parse fail or
-    # shows up as element 1.
+    # The text is parsed inside brackets and inside an object. Content after the object either
+    # makes one of the two fail or shows up as a second element: what closes one kind of wrapper
+    # early leaves the other open.
     parsed = messages.select(
         *keep,
         F.col("value").isNull().alias("_null"),
         F.is_valid_utf8(text).alias("_utf8"),
         F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_w"),
-        F.rtrim(text).endswith("}").alias("_ends_object"),
+        F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull().alias("_closed"),
     )
     w = F.col("_w")
     v = F.variant_get(w, "$[0]", "variant")
@@ -75,7 +75,7 @@ def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> Dat
         *keep,
         "_null",
         "_utf8",
-        (fields.isNotNull() & F.variant_get(w, "$[1]", "variant").isNull() & F.col("_ends_object")).alias(
+        (fields.isNotNull() & F.variant_get(w, "$[1]", "variant").isNull() & F.col("_closed")).alias(
             "_single"
         ),
         F.transform_values(fields, lambda _k, x: F.schema_of_variant(x)).alias("_types"),

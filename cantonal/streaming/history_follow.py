@@ -2,32 +2,20 @@
 
 The landing folder receives files of extract lines ``(file_name, line_no, raw)``, each holding
 all lines of one or more extracts. Every micro-batch parses its lines with the batch loader's
-expressions and writes the rows with dynamic partition overwrite on ``(year, file_name)``: an
-extract delivered again replaces its own rows with the same rows, so it adds nothing, and a
-replayed micro-batch is harmless. The file source's checkpoint records which files are done.
-Rejected lines go to their own table, partitioned by file name, the same way.
+expressions and is one load of the history table, so a replayed micro-batch replaces itself. A file
+name that an earlier batch brought adds nothing. The file source's checkpoint records which files
+are done. Rejected lines go to their own table the same way.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cantonal.plans.history import write_history
 from cantonal.schema import HISTORY_LINE_SCHEMA
-from cantonal.sources.history import FIELDS, classify_history_lines, history_rejects, history_rows
-
-
-def _overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
-    (
-        df.repartition(*by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .parquet(path)
-    )
+from cantonal.sources.history import FIELDS, classify_history_lines
 
 
 def start_history_follow(
@@ -37,34 +25,27 @@ def start_history_follow(
     checkpoint: str,
     rejects: str | None = None,
     echo: bool = True,
-    echo_rows: int = 20,
     max_files_per_trigger: int | None = None,
     trigger: str = "30 seconds",
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Start following ``landing``; rows go to ``target``, rejects to ``rejects``."""
-    rejects = rejects or os.path.join(target + "_rejects")
+    """Start following ``landing``; rows go to ``target``, rejects to ``rejects`` (by default inside it).
+
+    With ``echo``, appended rows are printed, one partition at a time.
+    """
     reader = spark.readStream.schema(HISTORY_LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.parquet(landing)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_history_lines(batch.dropDuplicates(["file_name", "line_no"])).persist()
-        try:
-            rows = history_rows(classified)
-            _overwrite_partitions(rows, target, ["year", "file_name"])
-            _overwrite_partitions(history_rejects(classified), rejects, ["file_name"])
-            if echo:
-                rows.show(echo_rows, truncate=False)
-        finally:
-            classified.unpersist()
+        classified = classify_history_lines(batch.dropDuplicates(["file_name", "line_no"]))
+        write_history(classified, target, rejects, load=batch_id + 1, replace=False)
+        if echo:
+            added = spark.read.parquet(target).where(F.col("load") == batch_id + 1)
+            for row in added.select("file_name", "line_no", *FIELDS).toLocalIterator():
+                print(*row, sep=";")
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
-
-
-def read_history(spark: SparkSession, target: str) -> DataFrame:
-    """The history table in its column order."""
-    return spark.read.parquet(target).select("file_name", "line_no", *[F.col(c) for c in FIELDS])

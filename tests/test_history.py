@@ -9,7 +9,7 @@ import re
 import duckdb
 
 from cantonal.plans.history import history_load_job
-from cantonal.schema import HISTORY_LINE_SCHEMA
+from cantonal.schema import HISTORY_HEADER, HISTORY_LINE_SCHEMA
 from cantonal.sources.history import classify_history_lines, header_rows, read_with_header
 
 D = decimal.Decimal
@@ -37,7 +37,7 @@ def test_thousands_dot_rejected(spark):
 
 
 def test_header_reading_keeps_text_and_reads_point_decimals(spark):
-    header = ";".join(["AÑO", "MES", "CODIGO_SECTOR_N1"] + ["h"] * 11).encode("latin-1")
+    header = ";".join(HISTORY_HEADER).encode("latin-1")
     rows = [header, b"2020;03;G;P;C;12,5;0;1;2;3;4;5;6;7", header, b"2020;3;G;P;C;1.234,50;0;1;2;3;4;5;6;7", b""]
     out = {r.line_no: r for r in read_with_header(_lines(spark, rows)).collect()}
     assert out[1].status == "skip"

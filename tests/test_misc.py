@@ -138,30 +138,16 @@ def test_geojson_features_keep_both_geometry_types(spark, tmp_path):
     assert json.loads(boxes["GALAPAGOS"].coordinates)[0][0][0] == [-91.0, -1.0]
 
 
-def test_work_dir_falls_back_to_a_registered_local_folder():
+def test_work_dir_falls_back_to_the_warehouse():
     from cantonal.session import work_dir
 
-    class Conf:
-        def get(self, key, default=None):
-            return default
-
-    class Context:
-        folder = None
-
-        def getCheckpointDir(self):
-            return None if self.folder is None else "file:" + self.folder + "/job-1"
-
-        def setCheckpointDir(self, path):
-            self.folder = path
-
     class Session:
-        conf = Conf()
-        sparkContext = Context()
+        conf = {"spark.sql.warehouse.dir": "hdfs://shared/warehouse/"}
+        sparkContext = None
 
-    session = Session()
-    first = work_dir(session)
-    assert first.endswith("/job-1") and os.path.isdir(session.sparkContext.folder)
-    assert work_dir(session) == first
+    assert work_dir(Session()) == "hdfs://shared/warehouse/_work"
+    Session.conf = {**Session.conf, "spark.checkpoint.dir": "hdfs://shared/checkpoints/"}
+    assert work_dir(Session()) == "hdfs://shared/checkpoints"
 
 
 def test_bounding_boxes_of_all_shapes(spark, odd):

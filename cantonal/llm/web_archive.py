@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cantonal.operators.fence import materialize
 from cantonal.session import run_dir, table
 
 RECORD_END = "\r\n\r\n"
@@ -55,7 +56,9 @@ def write_archive(pages: DataFrame, folder: str, captured: str = CAPTURED) -> No
     rows = pages.where("page_id IS NOT NULL").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("digest", base32_sha1(F.col("html").cast("binary")))
     owners = rows.groupBy("digest").agg(F.max("page_id").alias("owner"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    owners = owners.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))).drop("n")
+    # Written first, its size is known: where few payloads recur, Spark needn't shuffle the pages.
+    owners = materialize(owners.drop("n"), run_dir(pages.sparkSession, "payload-owners"))
+    owners = owners.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     rows = rows.withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(SPREAD)).cast("int"))
     rows = rows.join(owners, ["digest", "part"], "left")
     revisit = F.coalesce(F.col("owner") != F.col("page_id"), F.lit(False))

@@ -11,13 +11,13 @@ facts - so their size is the number of entities, not of facts.
   clusters are numbered by their smallest entity key.
 * ``silhouettes``: exact mean silhouette on unsquared Euclidean distance for many labelings at
   once, from one pass over the entity pairs.
-* ``ward_tree``: the greedy Ward merge tree, built in rounds that merge all reciprocal nearest
-  neighbours at once (exact for Ward, whose linkage is reducible); each round is a small
-  DataFrame job and is checkpointed to keep lineage short.
+* ``ward_tree``: the greedy Ward merge tree. Rounds merge all reciprocal nearest neighbours at
+  once (exact for Ward, whose linkage is reducible) until few clusters are left; one task then
+  merges those one by one.
 
-The exact silhouette and the Ward tree compare every pair of entities; both refuse entity
-counts above ``max_entities`` and point to the sampled silhouette and to the micro-cluster
-Ward, which scale linearly.
+The exact silhouette and the Ward tree compare every pair of entities, block by block, so their
+work grows with the square of the entity count. The sampled silhouette and the micro-cluster
+Ward grow linearly.
 """
 
 from __future__ import annotations
@@ -25,8 +25,11 @@ from __future__ import annotations
 import math
 import os
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
@@ -34,9 +37,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cantonal.operators.fence import beside, materialize
-from cantonal.session import ensure_checkpoint_dir, run_dir
+from cantonal.operators.positions import with_positions
+from cantonal.session import run_dir
 
-MAX_EXACT_ENTITIES = 20000
+# Entities in one block of a pairwise comparison.
+BLOCK_ROWS = 1000
 
 
 def _dims(df: DataFrame, column: str) -> int:
@@ -135,12 +140,8 @@ def total_sum_of_squares(points: DataFrame, features: list[str]) -> float:
     return float(sum((stats[f] or 0.0) for f in features) * stats["_n"])
 
 
-def _check_size(n: int, max_entities: int, what: str) -> None:
-    if n > max_entities:
-        raise ValueError(
-            f"{what} compares all {n} entities pairwise; above {max_entities} use the sampled "
-            "silhouette or the micro-cluster Ward clustering"
-        )
+def _blocks(n: int) -> int:
+    return max(1, math.ceil(n / BLOCK_ROWS))
 
 
 def silhouettes(
@@ -149,7 +150,6 @@ def silhouettes(
     features: list[str],
     labels: str,
     sample: DataFrame | None = None,
-    max_entities: int = MAX_EXACT_ENTITIES,
 ) -> DataFrame:
     """Mean silhouette per labeling: ``(labeling, silhouette, scored)``.
 
@@ -159,18 +159,18 @@ def silhouettes(
     single cluster scores 0. ``sample`` (ids) restricts the scored points; distances are always
     to all points.
     """
-    n = points.count()
-    scored = points if sample is None else points.join(F.broadcast(sample.select(id_column)), on=id_column)
-    if sample is None:
-        _check_size(n, max_entities, "the exact silhouette")
+    blocks = _blocks(points.count())
+    scored = points if sample is None else points.join(sample.select(id_column), on=id_column)
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     left = scored.select(
-        F.col(id_column).alias("_i"), F.array(*features).alias("_xi"), F.col(labels).alias("_li")
+        F.col(id_column).alias("_i"), F.array(*features).alias("_xi"), F.col(labels).alias("_li"),
+        F.pmod(F.xxhash64(id_column), F.lit(blocks)).cast("int").alias("_left"), every_block.alias("_right"),
     )
-    # The right side is the entity table itself (bounded by the entity count checked above).
-    right = F.broadcast(
-        points.select(F.col(id_column).alias("_j"), F.array(*features).alias("_xj"), F.col(labels).alias("_lj"))
+    right = points.select(
+        F.col(id_column).alias("_j"), F.array(*features).alias("_xj"), F.col(labels).alias("_lj"),
+        F.pmod(F.xxhash64(id_column), F.lit(blocks)).cast("int").alias("_right"), every_block.alias("_left"),
     )
-    pairs = left.join(right, F.col("_i") != F.col("_j"))
+    pairs = left.join(right, on=["_left", "_right"]).where(F.col("_i") != F.col("_j"))
     dist = F.sqrt(
         F.aggregate(
             F.zip_with("_xi", "_xj", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
@@ -201,24 +201,27 @@ def silhouettes(
 # ----- Ward ---------------------------------------------------------------------------------
 
 
-def _ward_height(na: Column, nb: Column, ca: Column, cb: Column) -> Column:
-    sq = F.aggregate(F.zip_with(ca, cb, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
-    return F.sqrt(F.lit(2.0) * na * nb / (na + nb)) * F.sqrt(sq)
-
-
 # One round of reciprocal-nearest-neighbour Ward merging over the active clusters in {view}:
 # every cluster's nearest neighbour by Ward height (ties to the lower id), then, grouped by the
 # unordered pair {a, nn(a)}, two rows mean the clusters are each other's nearest neighbour and
-# merge into cluster {base} + smallest leaf; one row means cluster a stays as it is. The active
-# set is bounded by the entity count, so its copy for the pairs is broadcast.
+# merge into cluster {base} + smallest leaf; one row means cluster a stays as it is. The pairs
+# are made block by block.
 WARD_ROUND_SQL = """
-WITH a AS (SELECT cid AS a_cid, size AS a_size, centroid AS a_centroid, minleaf AS a_minleaf FROM {view}),
-b AS (SELECT cid AS b_cid, size AS b_size, centroid AS b_centroid, minleaf AS b_minleaf FROM {view}),
+WITH a AS (
+  SELECT cid AS a_cid, size AS a_size, centroid AS a_centroid, minleaf AS a_minleaf,
+         pmod(xxhash64(cid), {blocks}) AS a_left, explode(sequence(0L, {blocks} - 1L)) AS a_right
+  FROM {view}
+),
+b AS (
+  SELECT cid AS b_cid, size AS b_size, centroid AS b_centroid, minleaf AS b_minleaf,
+         pmod(xxhash64(cid), {blocks}) AS b_right, explode(sequence(0L, {blocks} - 1L)) AS b_left
+  FROM {view}
+),
 pairs AS (
-  SELECT /*+ BROADCAST(b) */ a.*, b.*,
+  SELECT a.*, b.*,
          sqrt(2.0D * a_size * b_size / (a_size + b_size))
            * sqrt(aggregate(zip_with(a_centroid, b_centroid, (x, y) -> (x - y) * (x - y)), 0.0D, (s, v) -> s + v)) AS h
-  FROM a JOIN b ON a_cid <> b_cid
+  FROM a JOIN b ON a_left = b_left AND a_right = b_right AND a_cid <> b_cid
 ),
 nearest AS (
   SELECT a_cid, a_size, a_centroid, a_minleaf, min(struct(h, b_cid, b_size, b_centroid, b_minleaf)) AS nn
@@ -245,12 +248,59 @@ FROM grouped
 """
 
 
-def ward_tree(
-    spark: SparkSession,
-    leaves: DataFrame,
-    max_entities: int = MAX_EXACT_ENTITIES,
-    lineage_rounds: int = 6,
-) -> tuple[DataFrame, DataFrame, int]:
+MERGE_SCHEMA = "round int, new long, a long, b long, h double, size double"
+
+
+def _merge_one_by_one(first_id: int, first_round: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Greedy Ward merges of the few clusters that one task gets; equal heights go to the smaller pair.
+
+    Each merge lists the given clusters that it holds as ``members``.
+    """
+
+    def heights(size: float, centroid: np.ndarray, sizes: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+        gap = np.sqrt(((centroids - centroid) ** 2).sum(axis=1))
+        return np.sqrt(2.0 * size * sizes / (size + sizes)) * gap
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("cid")
+        m = len(rows)
+        ids = rows["cid"].tolist() + [first_id + i for i in range(m - 1)]
+        sizes = np.concatenate([rows["size"].to_numpy(), np.zeros(m - 1)])
+        centroids = np.zeros((2 * m - 1, len(rows["centroid"].iloc[0])))
+        centroids[:m] = np.stack(rows["centroid"].to_list())
+        members = [[cid] for cid in ids[:m]]
+        # Height of each pair, kept in the row of its smaller cluster; infinite once either is merged.
+        pair = np.full((2 * m - 1, 2 * m - 1), np.inf)
+        for i in range(m - 1):
+            pair[i, i + 1 : m] = heights(sizes[i], centroids[i], sizes[i + 1 : m], centroids[i + 1 : m])
+        least = pair.min(axis=1)
+        active = np.arange(2 * m - 1) < m
+        out, height = [], 0.0
+        for step in range(m - 1):
+            new = m + step
+            a = int(least.argmin())
+            b = int(pair[a].argmin())
+            height = max(height, float(pair[a, b]))
+            sizes[new] = sizes[a] + sizes[b]
+            centroids[new] = (centroids[a] * sizes[a] + centroids[b] * sizes[b]) / sizes[new]
+            members.append(members[a] + members[b])
+            out.append((first_round + step, ids[new], ids[a], ids[b], height, sizes[new], members[new]))
+            stale = (least == pair[:, a]) | (least == pair[:, b])
+            pair[[a, b], :] = np.inf
+            pair[:, [a, b]] = np.inf
+            active[[a, b]] = False
+            others = np.flatnonzero(active)
+            pair[others, new] = heights(sizes[new], centroids[new], sizes[others], centroids[others])
+            active[new] = True
+            stale[[a, b]] = True
+            least[stale] = pair[stale].min(axis=1)
+            least[others] = np.minimum(least[others], pair[others, new])
+        return pd.DataFrame(out, columns=["round", "new", "a", "b", "h", "size", "members"])
+
+    return merge
+
+
+def ward_tree(spark: SparkSession, leaves: DataFrame, finish_below: int = 1000) -> tuple[DataFrame, DataFrame, int]:
     """The greedy Ward merge tree of weighted points.
 
     ``leaves``: ``(leaf long, size long, centroid array<double>)`` with leaves numbered 0..n-1.
@@ -258,76 +308,66 @@ def ward_tree(
     made at step s numbered n + s - 1, and paths ``(leaf, path)`` listing, bottom-up, every
     cluster the leaf was merged into.
 
-    Each round finds every active cluster's nearest neighbour by Ward height (ties to the lower
-    id), merges every reciprocal pair, and checkpoints the new active set. Ward's linkage is
-    reducible, so this yields exactly the greedy tree (Murtagh 1983).
+    While more than ``finish_below`` clusters are left, each round finds every cluster's nearest
+    neighbour by Ward height (ties to the lower id), merges every reciprocal pair, and writes the
+    new active set. Ward's linkage is reducible, so this yields the greedy tree (Murtagh 1983).
+    One task merges the last clusters one by one. Equal heights are numbered by the smaller pair
+    there, and by round in the rounds before.
     """
-    ensure_checkpoint_dir(spark)
     folder = run_dir(spark, "ward")
-    n = leaves.count()
-    _check_size(n, max_entities, "the exact Ward tree")
-    cluster = ["cid", "size", "centroid", "minleaf"]
-    active = materialize(
-        leaves.select(
-            F.col("leaf").alias("cid"),
-            F.col("size").cast("double").alias("size"),
-            F.col("centroid"),
-            F.col("leaf").alias("minleaf"),
-        ),
-        os.path.join(folder, "leaves"),
+    n = remaining = leaves.count()
+    active = leaves.select(
+        F.col("leaf").alias("cid"), F.col("size").cast("double").alias("size"), "centroid", F.col("leaf").alias("minleaf")
     )
-    merges: DataFrame | None = None
-    remaining = n
-    rnd = 0
-    while remaining > 1:
+    rounds = []
+    while remaining > max(finish_below, 1):
         view = f"ward_active_{uuid.uuid4().hex}"
         active.createOrReplaceTempView(view)
-        state = spark.sql(WARD_ROUND_SQL.format(view=view, base=(rnd + 1) * n, round=rnd))
-        # One job per round: the new active set, with this round's merges flagged, is written to
-        # the run folder and read back, which also cuts the lineage; the write itself observes
-        # how many merges the round made.
+        rnd = len(rounds)
+        state = spark.sql(
+            WARD_ROUND_SQL.format(view=view, base=(rnd + 1) * n, round=rnd, blocks=f"{_blocks(remaining)}L")
+        )
+        # The write cuts the lineage and observes how many merges the round made.
         observed = Observation(f"ward_round_{uuid.uuid4().hex}")
         state = state.observe(observed, F.count_if(F.col("round").isNotNull()).alias("merged"))
-        state = materialize(state, os.path.join(folder, f"round={rnd}"))
+        active = materialize(state, os.path.join(folder, f"round={rnd}"))
         spark.catalog.dropTempView(view)
-        active = state.select(*cluster)
-        done = state.where(F.col("round").isNotNull())
-        count = observed.get["merged"]
-        if count == 0:
-            raise RuntimeError("Ward round found no reciprocal nearest neighbours")
-        record = done.select("round", F.col("cid").alias("new"), "a", "b", "h", "size")
-        merges = record if merges is None else merges.unionByName(record)
-        remaining -= count
-        rnd += 1
-        if rnd % lineage_rounds == 0:
-            # Every few rounds, cut the lineage of the merge list that grows round by round.
-            merges = materialize(merges, os.path.join(folder, f"merges={rnd}"))
-    if merges is not None:
-        merges = materialize(merges, os.path.join(folder, "merges=final"))
-        membership = ancestor_paths(leaves.select("leaf"), merges, rnd, os.path.join(folder, "paths"))
-    else:
-        membership = leaves.select("leaf", F.array().cast("array<long>").alias("path"))
-    if merges is None:
-        empty = spark.createDataFrame([], "step int, left int, right int, height double, size int")
-        return empty, membership.select("leaf", "path"), n
-    # Steps in order of height; on equal heights earlier rounds first (children before parents).
-    stepped = merges.withColumn("step", F.row_number().over(Window.orderBy("h", "round", "a", "b")))
-    final = stepped.select(F.col("new").alias("_tmp"), (F.lit(n) + F.col("step") - 1).cast("long").alias("_final"))
-    mapping = final.agg(F.map_from_entries(F.collect_list(F.struct("_tmp", "_final"))).alias("_m"))
-
-    def resolve(c: Column) -> Column:
-        return F.coalesce(F.element_at(F.col("_m"), c), c)
-
-    with_map = beside(stepped, mapping)
-    tree = with_map.select(
-        F.col("step").cast("int").alias("step"),
-        F.least(resolve(F.col("a")), resolve(F.col("b"))).cast("int").alias("left"),
-        F.greatest(resolve(F.col("a")), resolve(F.col("b"))).cast("int").alias("right"),
+        rounds.append(
+            active.where(F.col("round").isNotNull()).select("round", F.col("cid").alias("new"), "a", "b", "h", "size")
+        )
+        remaining -= observed.get["merged"]
+    last = active.select("cid", "size", "centroid").groupBy().applyInPandas(
+        _merge_one_by_one((len(rounds) + 1) * n, len(rounds)), MERGE_SCHEMA + ", members array<long>"
+    )
+    last = materialize(last, os.path.join(folder, "last"))
+    merges = reduce(DataFrame.unionByName, rounds, last.drop("members"))
+    stepped = with_positions(merges, ["h", "round", "a", "b"], "step")
+    numbers = stepped.select(F.col("new").alias("node"), (F.col("step") + n).alias("number"))
+    left, right = (
+        numbers.select(F.col("node").alias(side), F.col("number").alias(f"{side}_number")) for side in ("a", "b")
+    )
+    ends = [F.coalesce(f"{side}_number", side) for side in ("a", "b")]
+    tree = stepped.join(left, on="a", how="left").join(right, on="b", how="left").select(
+        (F.col("step") + 1).cast("int").alias("step"),
+        F.least(*ends).cast("int").alias("left"),
+        F.greatest(*ends).cast("int").alias("right"),
         F.col("h").alias("height"),
         F.col("size").cast("int").alias("size"),
     )
-    paths = beside(membership, mapping).select(
-        "leaf", F.transform("path", lambda x: F.element_at(F.col("_m"), x)).alias("path")
+    held = last.select(F.explode("members").alias("top"), F.col("new").alias("node"))
+    if rounds:
+        early = ancestor_paths(
+            leaves.select("leaf"), reduce(DataFrame.unionByName, rounds), len(rounds), os.path.join(folder, "paths")
+        )
+        tops = early.select("leaf", F.coalesce(F.try_element_at("path", F.lit(-1)), "leaf").alias("top"))
+        above = early.select("leaf", F.explode("path").alias("node")).unionByName(
+            tops.join(held, on="top").select("leaf", "node")
+        )
+    else:
+        above = held.withColumnRenamed("top", "leaf")
+    found = above.join(numbers, on="node").groupBy("leaf").agg(F.array_sort(F.collect_list("number")).alias("path"))
+    paths = leaves.select("leaf").join(found, on="leaf", how="left").select(
+        "leaf", F.coalesce("path", F.array().cast("array<long>")).alias("path")
     )
     return tree, paths, n
 
@@ -356,24 +396,19 @@ def ancestor_paths(leaves: DataFrame, merges: DataFrame, depth: int, folder: str
 
 def cut_labels(paths: DataFrame, n: int, ks: list[int]) -> DataFrame:
     """``(leaf, labels array<int>)``: for each k, clusters numbered by their smallest leaf."""
-    cols = []
-    for k in ks:
-        limit = 2 * n - k - 1
-        node = F.coalesce(F.array_max(F.filter("path", lambda x: x <= F.lit(limit))), F.col("leaf"))
-        cols.append(node.alias(f"_node_{k}"))
-    nodes = paths.select("leaf", *cols)
-    out = nodes
-    for k in ks:
-        firsts = nodes.groupBy(f"_node_{k}").agg(F.min("leaf").alias("_first"))
-        # At most k rows per cut.
-        ranked = firsts.select(
-            f"_node_{k}", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int").alias(f"_label_{k}")
-        )
-        out = out.join(F.broadcast(ranked), on=f"_node_{k}")
-    return out.select("leaf", F.array(*[F.col(f"_label_{k}") for k in ks]).alias("labels"))
+
+    def node(k: int) -> Column:
+        return F.coalesce(F.array_max(F.filter("path", lambda x: x <= F.lit(2 * n - k - 1))), F.col("leaf"))
+
+    long = paths.select("leaf", F.posexplode(F.array(*[node(k) for k in ks])).alias("cut", "node"))
+    firsts = long.groupBy("cut", "node").agg(F.min("leaf").alias("first"))
+    # At most k rows per cut.
+    label = (F.row_number().over(Window.partitionBy("cut").orderBy("first")) - 1).cast("int")
+    labelled = long.join(firsts.select("cut", "node", label.alias("label")), on=["cut", "node"])
+    in_order = F.array_sort(F.collect_list(F.struct("cut", "label")))
+    return labelled.groupBy("leaf").agg(F.transform(in_order, lambda x: x["label"]).alias("labels"))
 
 
 def leaf_numbers(entities: DataFrame, keys: list[str]) -> DataFrame:
     """Number entities 0..n-1 by their keys ascending (an entity table, one row per entity)."""
-    return entities.withColumn("leaf", (F.row_number().over(Window.orderBy(*keys)) - 1).cast("long"))
-
+    return with_positions(entities, keys, "leaf")

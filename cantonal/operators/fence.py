@@ -18,12 +18,16 @@ def projection_fence(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+# Input splits (128 MB each by default) that are worth a shuffle to use more cores.
+FEW_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer partitions than the cluster has cores.
+    """Spread a batch input of at most ``FEW_SPLITS`` partitions over the cluster's cores.
 
     A small export in one unsplittable file would otherwise run a costly per-row parse on one
-    core. Inputs that already have enough partitions (any large table) are left untouched, so
-    this never adds a shuffle at scale. Streaming inputs are returned as they are.
+    core. An input with more partitions is left as it is, whatever the number of cores, so a
+    large table is never shuffled here. Streaming inputs are returned as they are.
     """
     if df.isStreaming:
         return df
@@ -33,7 +37,7 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without an RDD view (Spark Connect) leave the layout to the optimizer.
         return df
-    return df.repartition(cores) if partitions < cores else df
+    return df.repartition(cores) if partitions < cores and partitions <= FEW_SPLITS else df
 
 
 def bucket_count(df: DataFrame, minimum: int = 64) -> int:
@@ -62,4 +66,4 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     recomputes nothing before them.
     """
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

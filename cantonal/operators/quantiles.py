@@ -29,44 +29,11 @@ def stack_columns(df: DataFrame, columns: list[str], name: str = "column") -> Da
     return df.select(F.inline(pairs)).where(F.col("value").isNotNull())
 
 
-# Distinct values per group that Spark's own exact percentile may hold in one buffer.
-BUFFER_LIMIT = 1_000_000
-
-
 def exact_quantiles(
     long: DataFrame,
     probs: list[float],
     by: str = "column",
     buckets: int | None = None,
-    buffer_limit: int = BUFFER_LIMIT,
-) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per ``by``: one row ``(by, p, value)`` per p.
-
-    A cheap approximate distinct count decides the method, as a size check: when every group
-    has at most ``buffer_limit`` distinct values (with margin for the estimate's error), Spark's
-    ``percentile`` holds them in one buffer per group; otherwise the distributed running count
-    below is used, which has no such buffer.
-    """
-    widest = long.groupBy(by).agg(F.approx_count_distinct("value", 0.05).alias("_d")).agg(F.max("_d")).first()[0]
-    if widest is None or widest * 1.2 <= buffer_limit:
-        return buffered_quantiles(long, probs, by)
-    return distributed_quantiles(long, probs, by, buckets)
-
-
-def buffered_quantiles(long: DataFrame, probs: list[float], by: str = "column") -> DataFrame:
-    """Spark's exact ``percentile`` per group (for groups with a bounded number of distinct values)."""
-    per_group = long.groupBy(by).agg(F.percentile("value", [float(p) for p in probs]).alias("_q"))
-    return per_group.select(
-        by,
-        F.posexplode("_q").alias("_i", "value"),
-    ).select(by, F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("p"), "value")
-
-
-def distributed_quantiles(
-    long: DataFrame,
-    probs: list[float],
-    by: str = "column",
-    buckets: int | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles by a distributed running count (see the module notes)."""
     buckets = buckets or bucket_count(long)

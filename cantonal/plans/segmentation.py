@@ -72,9 +72,8 @@ def canton_scores(spark: SparkSession, cleaned: DataFrame, population: DataFrame
     to the facts, so the model fits and Ward rounds that follow never re-read them.
     """
     folder = run_dir(spark, "segmentation")
-    rated = materialize(canton_rates(cleaned, population), os.path.join(folder, "rates"))
-    z = standardize(rated, "rates", dims=len(MEASURES))
-    z = materialize(leaf_numbers(z, PLACE), os.path.join(folder, "z"))
+    rated = leaf_numbers(canton_rates(cleaned, population), PLACE)
+    z = materialize(standardize(rated, "rates", dims=len(MEASURES)), os.path.join(folder, "z"))
     components, ratios = pca(z, "z", 2)
     pc1, pc2 = project("z", components)
     scored = materialize(z.withColumn("pc1", pc1).withColumn("pc2", pc2), os.path.join(folder, "scores"))

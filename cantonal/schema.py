@@ -93,3 +93,8 @@ HISTORY_LINE_SCHEMA = T.StructType(
 def totals_columns() -> list[str]:
     """Key columns followed by the measures: the layout of every totals table."""
     return KEYS + MEASURES
+
+# Columns of a stored table of totals.
+TOTALS_SCHEMA = "year int, month int, sector string, province string, canton string, " + ", ".join(
+    f"{m} {AMOUNT_SUM.simpleString()}" for m in MEASURES
+)

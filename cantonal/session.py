@@ -39,10 +39,10 @@ def work_dir(spark: SparkSession) -> str:
     return str(configured).rstrip("/") or "/"
 
 
-def stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def stored(spark: SparkSession, path: str, schema: str, **options: str | bool) -> DataFrame | None:
     """The Parquet files at ``path``, or None if nothing was ever written there. Damaged files fail when read."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.options(**options).schema(schema).parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from cantonal.operators import clustering
 from cantonal.operators.clustering import cut_labels, kmeans, silhouettes, standardize, ward_tree
 
 POINTS = [0.0, 1.0, 5.0, 7.0]
@@ -143,3 +144,43 @@ def test_ward_cuts_match_greedy_partitions(spark):
         for leaf, labels in got.items():
             groups.setdefault(labels[j], set()).add(leaf)
         assert sorted(sorted(g) for g in groups.values()) == want
+
+
+def test_ward_takes_equal_heights_by_the_smaller_pair(spark):
+    leaves = spark.createDataFrame(
+        [(i, 1, [x]) for i, x in enumerate([0.0, 0.0, 0.0, 5.0, 5.0])], "leaf long, size long, centroid array<double>"
+    )
+    tree, _, _ = ward_tree(spark, leaves)
+    assert [(r.left, r.right) for r in tree.orderBy("step").collect()] == [(0, 1), (2, 5), (3, 4), (6, 7)]
+
+
+def test_ward_and_silhouettes_in_several_blocks(spark, monkeypatch):
+    """Rounds over blocks, with few clusters left for the last task, give the greedy tree too."""
+    monkeypatch.setattr(clustering, "BLOCK_ROWS", 16)
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(60, 2))
+    leaves = spark.createDataFrame(
+        [(i, 1, [float(a), float(b)]) for i, (a, b) in enumerate(x)], "leaf long, size long, centroid array<double>"
+    )
+    tree, paths, n = ward_tree(spark, leaves, finish_below=9)
+    want = _greedy_ward(x)
+    rows = tree.orderBy("step").collect()
+    assert [(r.left, r.right, r.size) for r in rows] == [(min(a, b), max(a, b), s) for a, b, _, s in want]
+    held = {i: {i} for i in range(n)}
+    for step, (a, b, _, _) in enumerate(want):
+        held[n + step] = held[a] | held[b]
+    assert {r.leaf: r.path for r in paths.collect()} == {
+        i: [c for c in range(n, 2 * n - 1) if i in held[c]] for i in range(n)
+    }
+    points = leaves.join(cut_labels(paths, n, [3]), on="leaf").select(
+        "leaf", F.col("centroid")[0].alias("x"), F.col("centroid")[1].alias("y"), "labels"
+    )
+    labels = np.array([r.labels[0] for r in points.orderBy("leaf").collect()])
+    gap = np.linalg.norm(x[:, None] - x[None, :], axis=2)
+    scores = []
+    for i in range(n):
+        own = (labels == labels[i]).sum()
+        a = gap[i][labels == labels[i]].sum() / max(own - 1, 1)
+        b = min(gap[i][labels == c].mean() for c in set(labels) - {labels[i]})
+        scores.append((b - a) / max(a, b) if own > 1 else 0.0)
+    assert abs(silhouettes(points, "leaf", ["x", "y"], "labels").first().silhouette - np.mean(scores)) < 1e-9

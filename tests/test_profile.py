@@ -33,10 +33,9 @@ def test_exact_quantiles_against_numpy(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
     long = stack_columns(df, ["x"])
-    for limit in (10, 10**9):  # the distributed method, then Spark's buffered percentile
-        got = {r.p: r.value for r in exact_quantiles(long, probs, buffer_limit=limit).collect()}
-        for p in probs:
-            assert abs(got[p] - float(np.quantile(values, p))) < 1e-9
+    got = {r.p: r.value for r in exact_quantiles(long, probs).collect()}
+    for p in probs:
+        assert abs(got[p] - float(np.quantile(values, p))) < 1e-9
 
 
 def test_describe_matches_result_sql(spark, odd):

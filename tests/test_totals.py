@@ -6,9 +6,19 @@ import decimal
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
 from cantonal.operators.totals import additive_merge, matched_keys, new_keys
-from cantonal.plans.live import DECLARATION_KEY_TOTALS_SQL, declaration_key_totals_job, live_totals_job
+from cantonal.plans.live import (
+    DECLARATION_KEY_TOTALS_SQL,
+    declaration_key_totals_job,
+    live_totals_job,
+    store_totals,
+    upsert_totals,
+)
+from cantonal.schema import KEYS, TOTALS_SCHEMA
+from cantonal.session import run_dir
+from cantonal.sources.versions import read_latest
 
 D = decimal.Decimal
 
@@ -89,3 +99,18 @@ def test_upsert_against_python(spark, odd):
         add(key, [None if v is None else D(float(np.float32(v))).quantize(cent, rounding=decimal.ROUND_HALF_UP) for v in row[5:]])
     got = {tuple(r)[:5]: list(tuple(r)[5:]) for r in totals_upsert_job(spark, odd).collect()}
     assert got == sums
+
+
+def test_a_batch_written_again_changes_nothing(spark, odd):
+    opening = spark.read.parquet(os.path.join(odd, "opening_totals.parquet"))
+    batch = spark.read.parquet(os.path.join(odd, "declarations.parquet")).where("year = 2022")
+    target = run_dir(spark, "upsert-test")
+    store_totals(spark, opening, target)
+    upsert_totals(spark, target, batch, 1)
+    once = read_latest(spark, target, TOTALS_SCHEMA).collect()
+    upsert_totals(spark, target, batch, 1)
+    again = read_latest(spark, target, TOTALS_SCHEMA)
+    assert sorted(again.collect(), key=str) == sorted(once, key=str)
+    assert again.count() == again.select(*KEYS).distinct().count()
+    upsert_totals(spark, target, batch, 2)
+    assert read_latest(spark, target, TOTALS_SCHEMA).agg(F.sum("sales_12")).first() != again.agg(F.sum("sales_12")).first()

@@ -38,3 +38,15 @@ def strict_int(text: Column) -> Column:
 def padded_int(text: Column) -> Column:
     """Integer text with surrounding blanks allowed; null when null or not an integer."""
     return F.when(text.rlike(PADDED_INTEGER_PATTERN), F.trim(text).try_cast("int"))
+
+
+def plain_name(name: Column) -> Column:
+    """A place name without the differences that spellings of it have.
+
+    Text that is UTF-8 misread as ISO-8859-1 is mended, then case, Spanish accents and extra spaces go.
+    """
+    narrow = F.when(~name.rlike(r"[^\x00-\xFF]"), name)
+    spelled = F.encode(narrow, "ISO-8859-1").cast("string")
+    mended = F.when(F.is_valid_utf8(spelled), spelled).otherwise(name)
+    unaccented = F.translate(F.upper(mended), "ÁÉÍÓÚÜÑ", "AEIOUUN")
+    return F.trim(F.regexp_replace(unaccented, " +", " "))

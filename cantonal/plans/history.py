@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cantonal.operators.fence import spread
@@ -187,3 +187,25 @@ def all_years_totals(history: DataFrame, live: DataFrame) -> DataFrame:
 def all_years_totals_job(spark: SparkSession, root: str) -> DataFrame:
     """Sums per key over the historical extracts and the live totals together."""
     return all_years_totals(history_from_lines(spark, root), live_totals_job(spark, root))
+
+
+def year_on_year_trade(totals: DataFrame) -> DataFrame:
+    """Purchases and sales per month and province, and their change in percent against a year earlier.
+
+    Rows without year, month or province are left out. A change is null if the year just before has
+    no such row, if either value is null, or if the earlier one is zero.
+    """
+    trade = ["total_purchases", "total_sales"]
+    rows = totals.dropna(subset=["year", "month", "province"])
+    sums = rows.groupBy("year", "month", "province").agg(*[F.sum(c).cast("decimal(38,2)").alias(c) for c in trade])
+    year_before = Window.partitionBy("month", "province").orderBy("year").rangeBetween(-1, -1)
+    changes = []
+    for c in trade:
+        now, earlier = F.col(c).cast("double"), F.max(c).over(year_before).cast("double")
+        changes.append(F.try_divide((now - earlier) * 100, F.abs(earlier)).alias(c.replace("total_", "") + "_change"))
+    return sums.select("year", "month", "province", *trade, *changes)
+
+
+def year_on_year_trade_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trade of each province against the year before, over the history and the live totals."""
+    return year_on_year_trade(all_years_totals_job(spark, root))

@@ -7,10 +7,13 @@ the optimizer's size-checked broadcast rather than forced.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cantonal.functions.rates import rates_array
+from cantonal.functions.text import plain_name
 from cantonal.plans.history import cleaned_history, history_from_lines
 from cantonal.schema import MEASURES
 from cantonal.session import table
@@ -79,6 +82,40 @@ def unmatched_places_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def place_name_repair(lookup: DataFrame, *named: DataFrame) -> DataFrame:
+    """Every spelling of a place in the ``named`` tables with the lookup entry that it means.
+
+    ``match`` is ``exact``, ``repaired`` (one entry has the same ``plain_name`` parts), ``ambiguous``
+    (several have) or ``none``, also for places with a null part. Each table is reduced to its
+    distinct places before they meet.
+    """
+    spellings = reduce(DataFrame.union, [t.select(*PLACE).distinct() for t in named]).distinct()
+    entries = lookup.select(*PLACE).dropna().distinct()
+    plain = [plain_name(F.col(c)).alias(f"_{c}") for c in PLACE]
+    by_name = entries.groupBy(*plain).agg(
+        F.count(F.lit(1)).alias("_entries"), *[F.min(c).alias(f"lookup_{c}") for c in PLACE]
+    )
+    found = (
+        spellings.select(*PLACE, *plain)
+        .join(entries.withColumn("_exact", F.lit(True)), PLACE, "left")
+        .join(by_name, [f"_{c}" for c in PLACE], "left")
+    )
+    match = (
+        F.when(F.col("_exact"), "exact").when(F.col("_entries") == 1, "repaired").when(F.col("_entries") > 1, "ambiguous")
+    )
+    means = [
+        F.when(F.col("_exact"), F.col(c)).when(F.col("_entries") == 1, F.col(f"lookup_{c}")).alias(f"lookup_{c}")
+        for c in PLACE
+    ]
+    return found.select(*PLACE, F.coalesce(match, F.lit("none")).alias("match"), *means)
+
+
+def place_name_repair_job(spark: SparkSession, root: str) -> DataFrame:
+    """The lookup entry of every spelling in the declarations, stored totals, census and boundaries."""
+    named = ["declarations", "opening_totals", "population", "canton_shapes"]
+    return place_name_repair(table(spark, root, "canton_lookup"), *[table(spark, root, t) for t in named])
+
+
 # Result SQL (DuckDB dialect) over views named after the tables, for tests.
 PLACE_DIMENSION_SQL = """
 SELECT l.province, l.canton, p.population

@@ -40,6 +40,7 @@ from cantonal.plans.history import cleaned_history, history_from_lines, read_his
 from cantonal.plans.places import PLACE, distinct_population
 from cantonal.schema import AMOUNT_SUM, MEASURES
 from cantonal.session import ensure_checkpoint_dir, run_dir, table
+from cantonal.sources.analysis import read_census, read_extracts
 from cantonal.sources.history import drop_incomplete
 from cantonal.sources.shapes import shape_columns
 
@@ -132,6 +133,24 @@ def run_segmentation(spark: SparkSession, history: str, population: str, target:
     return spark.read.parquet(target)
 
 
+def canton_rates_from_files(spark: SparkSession, extracts: str, census: str) -> DataFrame:
+    """Trade per 10,000 inhabitants of each canton, from folders of raw extract and census files."""
+    counted, _ = read_extracts(spark, extracts)
+    rates = canton_rates(counted, read_census(spark, census).where("population > 0"))
+    return rates.select(*PLACE, "population", *[F.col("rates")[i].alias(f"{m}_rate") for i, m in enumerate(MEASURES)])
+
+
+def run_segmentation_from_files(
+    spark: SparkSession, extracts: str, census: str, target: str, rejects: str, k: int = 3
+) -> DataFrame:
+    """Entry point: segment cantons from raw files; extract lines that don't count go to ``rejects``."""
+    counted, refused = read_extracts(spark, extracts)
+    refused.write.mode("overwrite").parquet(rejects)
+    population = read_census(spark, census).where("population > 0")
+    segment(spark, canton_scores(spark, counted, population), k).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 # ----- jobs ---------------------------------------------------------------------------------
 
 

@@ -15,7 +15,7 @@ becomes a point.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cantonal.functions.money import DECIMAL_COMMA_PATTERN, comma_to_point, decimal_comma
@@ -38,21 +38,26 @@ NOWHERE = 1 << 30
 def read_extract_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """The lines of every extract file in ``folder`` as ``(file_name, line_no, raw)``.
 
-    Each file is read as bytes and split on ``\\n``; decoding the bytes as ISO-8859-1 maps every
-    byte to one character, so encoding the pieces back gives each line's exact bytes.
-    A final newline does not make an extra empty line.
+    Lines end with ``\\n``, the last one perhaps without, and keep their exact bytes (but for a byte
+    order mark at the start). A large file is read in several splits. One row per split, with the
+    number of lines before it, turns a line's place in its split into its number. Spark skips files
+    without any bytes, so an emptied extract must keep its header or a line end to replace an earlier one.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    text = decode_latin1(F.col("content"))
-    text = F.regexp_replace(text, r"\n\z", "")
-    exploded = files.select(
-        F.regexp_extract(F.col("path"), r"([^/]+)$", 1).alias("file_name"),
-        F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"),
+    files = spark.read.option("pathGlobFilter", pattern).option("lineSep", "\n").text(folder)
+    lines = files.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_from"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.col("value").cast("binary").alias("raw"),
     )
-    return exploded.select(
-        "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.encode(F.col("line"), "ISO-8859-1").alias("raw"),
+    splits = lines.groupBy("file_name", "_from").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    # The name comes as part of a URI, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    line_no = F.col("_at") - F.col("_first") + F.col("_before") + 1
+    return lines.join(splits, ["file_name", "_from"]).select(
+        name.alias("file_name"), line_no.cast("int").alias("line_no"), "raw"
     )
 
 

@@ -18,6 +18,8 @@ from cantonal.schema import AMOUNT, MEASURES, WIRE_FIELDS
 
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _NULL_TYPE = "VOID"
+#: Wide enough to compare any amount of a message with the stored one without rounding it to cents.
+BY_VALUE = "decimal(38,18)"
 
 _KIND = {
     "id": "integer",
@@ -49,35 +51,42 @@ def _record_type() -> str:
     return "struct<" + ", ".join(fields) + ">"
 
 
-def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Parse each message; add typed declaration columns and ``reason`` (null when accepted).
-
-    ``keep`` lists message columns to carry through (default: partition, offset, timestamp, value).
-    Each message is parsed once into a VARIANT; one map gives the JSON type name of every field
-    and one struct cast gives every typed value (a field that does not cast is null on its own).
-    """
-    keep = ["partition", "offset", "timestamp", "value"] if keep is None else keep
+def _opened(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """Parse each message's text once: ``_w`` is a one-element VARIANT array that holds its value."""
     text = F.col("value").cast("string")
     # The text is parsed inside brackets and inside an object. Content after the object either
     # makes one of the two fail or shows up as a second element: what closes one kind of wrapper
     # early leaves the other open.
-    parsed = messages.select(
+    return messages.select(
         *keep,
         F.col("value").isNull().alias("_null"),
         F.is_valid_utf8(text).alias("_utf8"),
         F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_w"),
         F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull().alias("_closed"),
     )
-    w = F.col("_w")
-    v = F.variant_get(w, "$[0]", "variant")
+
+
+def _one_object(fields: Column) -> Column:
+    """Whether an opened message is exactly one JSON object, ``fields`` being its map of fields."""
+    return fields.isNotNull() & F.variant_get("_w", "$[1]", "variant").isNull() & F.col("_closed")
+
+
+def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Parse each message; add typed declaration columns and ``reason`` (null when accepted).
+
+    ``keep`` lists message columns to carry through (default: partition, offset, timestamp, value).
+    Each message is parsed once into a VARIANT; one map gives the JSON type name of every field
+    and one struct cast gives every typed value (a field that does not cast is null on its own).
+    """
+    keep = ["partition", "offset", "timestamp", "value"] if keep is None else keep
+    parsed = _opened(messages, keep)
+    v = F.variant_get("_w", "$[0]", "variant")
     fields = F.try_variant_get(v, "$", "map<string,variant>")
     typed = parsed.select(
         *keep,
         "_null",
         "_utf8",
-        (fields.isNotNull() & F.variant_get(w, "$[1]", "variant").isNull() & F.col("_closed")).alias(
-            "_single"
-        ),
+        _one_object(fields).alias("_single"),
         F.transform_values(fields, lambda _k, x: F.schema_of_variant(x)).alias("_types"),
         F.try_variant_get(v, "$", _record_type()).alias("_rec"),
     )
@@ -112,6 +121,45 @@ def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> Dat
     )
 
 
+def published_values(messages: DataFrame) -> DataFrame:
+    """What each message says, compared by value rather than fitted to the declaration's types.
+
+    Returns ``partition``, ``offset``, ``id``, ``reason`` (why a message can't be read as one with an
+    id, else null), ``typed`` (no field is of another JSON type) and ``said``, which equals
+    ``declared_values`` of the declaration if the message is true to it.
+    """
+    keep = ["partition", "offset"]
+    fields = F.try_variant_get(F.variant_get("_w", "$[0]", "variant"), "$", "map<string,variant>")
+    opened = projection_fence(
+        _opened(messages, keep).select(*keep, "_null", "_utf8", fields.alias("_f"), _one_object(fields).alias("_single"))
+    )
+    said, typed, number = [], F.lit(True), ["DOUBLE", "FLOAT", *_INTEGER_TYPES]
+    for wire, col in WIRE_FIELDS[1:]:
+        value, kind = F.col("_f")[wire], F.schema_of_variant(F.col("_f")[wire])
+        text = _KIND[col] == "string"
+        fits = kind == "STRING" if text else kind.isin(number) | kind.startswith("DECIMAL")
+        typed = typed & F.coalesce(fits | (kind == _NULL_TYPE), F.lit(True))
+        said.append(F.when(fits, F.try_variant_get(value, "$", "string" if text else BY_VALUE)).alias(col))
+    code = F.col("_f")[WIRE_FIELDS[0][0]]
+    number_id = F.when(F.schema_of_variant(code).isin(_INTEGER_TYPES), F.try_variant_get(code, "$", "bigint"))
+    reason = (
+        F.when(F.col("_null"), "null value")
+        .when(~F.col("_utf8"), "invalid utf-8")
+        .when(~F.coalesce("_single", F.lit(False)), "not one json object")
+        .when(number_id.isNull(), "no integer id")
+    )
+    return opened.select(
+        *keep, F.when(reason.isNull(), number_id).alias("id"), reason.alias("reason"), typed.alias("typed"),
+        F.struct(*said).alias("said"),
+    )
+
+
+def declared_values() -> Column:
+    """The fields of a declaration in the form of ``published_values``."""
+    columns = [col for _, col in WIRE_FIELDS[1:]]
+    return F.struct(*[F.col(c) if _KIND[c] == "string" else F.col(c).cast(BY_VALUE).alias(c) for c in columns])
+
+
 def accepted_declarations(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).drop("reason")
 

@@ -45,9 +45,20 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+#: Between the lines of a key file, whose breaks may be spelled out as in source code.
+_GAP = r"""(?:\\[nr]|[\s\\"'>,])"""
+#: A key file from its first line to its last. Without the last line, it ends with its encoded lines: long ones, each
+#: perhaps followed by a shorter one that closes the key, and others that hold nothing else.
+_KEY_FILE = (
+    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+    rf"|(?:{_GAP}*+(?:Proc-Type|DEK-Info): [A-Z0-9,-]++)*+"
+    rf"(?:{_GAP}++(?:[A-Za-z0-9+/=]{{16,}}+(?:{_GAP}++[A-Za-z0-9+/=]{{1,15}}+(?![A-Za-z0-9+/=]))?+"
+    r"|[A-Za-z0-9+/=]++(?=[\x20\t\r]*+(?:\n|\Z))))*+)"
+)
 #: Formats of well-known services and key files.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", _KEY_FILE),
     Rule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),

@@ -1,10 +1,11 @@
 """Find license statements in texts by how well a license's wording compresses them.
 
-A passage near a word such as "license" or "warranty" is compressed alone and once more with each
-template as a raw dictionary. The bytes saved, as a share of what the template itself compresses
-to, say how much of the template the passage repeats. The best templates are then compared with the
-passage word by word, and one is reported only if at least ``LEAST_SIMILAR`` of its words are there
-in order, together with the words that are missing or added.
+A passage near a word such as "license" or "warranty" is compressed alone and once more with each template as
+a raw dictionary. The bytes saved, as a share of what the template itself compresses to, say how much
+of the template the passage repeats. In this order the templates are compared with the passage word by
+word, and one is reported only if at least ``LEAST_SIMILAR`` of its words are there in order, together
+with the words that are missing or added. Only templates of which too few words are in the passage
+at all are left out, as they can't reach that.
 
 The filter for such words never loses a statement that would be reported, as long as each template
 holds one of them in a part that is present. Texts are searched whole; long passages are cut with an
@@ -58,8 +59,6 @@ TEMPLATES = {
 }
 SIGNAL = r"(?i)licen[sc]e|permission is|warrant|redistribut"
 LEAST_SIMILAR = 0.8
-#: Templates compared word by word for each passage, best first.
-COMPARED = 3
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 _STATEMENT = (
     "doc_id bigint, license string, begin bigint, end bigint, saved double, similarity double, "
@@ -137,10 +136,14 @@ def statements(text: str, compressors: Primed) -> list[tuple[str, int, int, floa
             if not re.search(SIGNAL, part):
                 continue
             data, words = part.encode("utf-8", "replace"), _words(part)
+            held = {w for w, _, _ in words}
+            possible = [p for p in primed if sum(w in held for w in p[1]) >= LEAST_SIMILAR * len(p[1])]
+            if not possible:
+                continue
             alone = len(plain.compress(data))
-            saved = [((alone - len(c.compress(data))) / own, name, template) for name, template, c, own in primed]
+            saved = [((alone - len(c.compress(data))) / own, name, template) for name, template, c, own in possible]
             best = None
-            for share, name, template in sorted(saved, key=lambda s: -s[0])[:COMPARED]:
+            for share, name, template in sorted(saved, key=lambda s: -s[0]):
                 first, last, similar, missing, added = compare(template, [w for w, _, _ in words])
                 # Of two that fit, the longer wording says more.
                 if similar >= LEAST_SIMILAR and (best is None or (last - first) * similar > best[0]):

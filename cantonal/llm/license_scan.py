@@ -1,15 +1,15 @@
 """Find license statements in texts by how well a license's wording compresses them.
 
-A passage near a word such as "license" or "warranty" is compressed alone and once more with each template as
+A passage near a telling word of a template is compressed alone and once more with each template as
 a raw dictionary. The bytes saved, as a share of what the template itself compresses to, say how much
 of the template the passage repeats. In this order the templates are compared with the passage word by
 word, and one is reported only if at least ``LEAST_SIMILAR`` of its words are there in order, together
 with the words that are missing or added. Only templates of which too few words are in the passage
 at all are left out, as they can't reach that.
 
-The filter for such words never loses a statement that would be reported, as long as each template
-holds one of them in a part that is present. Texts are searched whole; long passages are cut with an
-overlap as long as the longest template.
+Each template has telling words, its longest, of which every statement that fits it holds at least one.
+They are the filter, so it never loses a statement that would be reported. Texts are searched whole;
+long passages are cut with an overlap as long as the longest template.
 
 Rows: null and empty texts hold no statement. Repeated rows are reported each. Other columns are
 ignored. Documents without a statement give no row.
@@ -56,8 +56,8 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."
     ),
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "All rights reserved": "All rights reserved.",
 }
-SIGNAL = r"(?i)licen[sc]e|permission is|warrant|redistribut"
 LEAST_SIMILAR = 0.8
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 _STATEMENT = (
@@ -70,6 +70,18 @@ def _words(text: str) -> list[tuple[str, int, int]]:
     return [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(text)]
 
 
+def telling_words() -> list[str]:
+    """The longest words of each template, one more than a statement that fits it may lack."""
+    chosen = set()
+    for text in TEMPLATES.values():
+        words = sorted((w for w, _, _ in _words(text)), key=len, reverse=True)
+        chosen.update(words[: int(len(words) * (1 - LEAST_SIMILAR) + 1e-9) + 1])
+    return sorted(chosen)
+
+
+SIGNAL = rf"(?i)\b(?:{'|'.join(map(re.escape, telling_words()))})"
+
+
 Primed = tuple[zstandard.ZstdCompressor, list[tuple[str, list[str], zstandard.ZstdCompressor, int]]]
 
 

@@ -1,10 +1,8 @@
 """Format conversations as training examples, one for every assistant turn.
 
 Each assistant turn is an example of its own: all turns before it are its context, and only its
-reply is trained on. The contexts of a conversation are prefixes of one text, so that text is
-stored once, turn by turn, and an example is a place in it: the context ends where the reply's turn
-begins. That keeps the output as large as the input, where written-out examples would grow with the
-square of a conversation's length; ``example_texts`` writes out those that are wanted.
+reply is trained on. Every example is written out with its whole context, so their texts together
+grow with the square of a conversation's length; each is made from the turns as they pass in order.
 
 A turn is ``<|im_start|>role``, a line break, the text and ``<|im_end|>`` with a line break. Control
 strings inside texts get a backslash after their first character (one more where there are some
@@ -78,38 +76,41 @@ def format_turns(conversations: DataFrame) -> DataFrame:
     )
 
 
+def with_examples(formatted: DataFrame) -> DataFrame:
+    """All turns with ``example_text``: for an assistant turn its example, context and reply, else null."""
+    order = Window.partitionBy("conv_id").orderBy("position")
+    pieces = F.collect_list("piece").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return formatted.withColumn("example_text", F.when(F.col("example").isNotNull(), F.array_join(pieces, "")))
+
+
 def example_texts(formatted: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Written-out examples ``(conv_id, example, text, loss_begin, loss_end)``.
 
     ``wanted (conv_id, example)`` names some of them; without it, all are written.
     """
-    targets = formatted.where("example IS NOT NULL").select(
-        "conv_id", "example", F.col("position").alias("last"), F.col("loss_begin"), F.col("loss_end")
-    )
     if wanted is not None:
-        targets = targets.join(wanted.select("conv_id", "example").distinct(), ["conv_id", "example"])
-    pieces = targets.join(formatted.select("conv_id", "position", "piece"), "conv_id").where("position <= last")
-    whole = F.array_sort(F.collect_list(F.struct("position", "piece")))
-    out = pieces.groupBy("conv_id", "example", "loss_begin", "loss_end").agg(whole.alias("_p"))
-    text = F.array_join(F.transform("_p", lambda p: p["piece"]), "")
-    return out.select("conv_id", "example", text.alias("text"), "loss_begin", "loss_end")
+        formatted = formatted.join(wanted.select("conv_id").distinct(), "conv_id", "left_semi")
+    out = with_examples(formatted).where("example IS NOT NULL")
+    if wanted is not None:
+        out = out.join(wanted, ["conv_id", "example"], "left_semi")
+    return out.select("conv_id", "example", F.col("example_text").alias("text"), "loss_begin", "loss_end")
 
 
 def read_turns(formatted: DataFrame) -> DataFrame:
-    """Roles and texts read back from the formatted pieces, and the text under each loss mask."""
+    """Roles and texts read back from the formatted pieces; of each example, the text under its loss mask and its size."""
     head = F.locate("\n", F.col("piece"))
     role = unescape(F.substring("piece", F.lit(len(START) + 1), head - len(START) - 1))
     role = F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
     body = F.substring("piece", head + 1, F.length("piece") - head - len(END))
-    begin = (F.col("loss_begin") - F.col("begin") + 1).cast("int")
-    loss = F.substring("piece", begin, (F.col("loss_end") - F.col("loss_begin")).cast("int"))
-    return formatted.select(
+    size = (F.col("loss_end") - F.col("loss_begin")).cast("int")
+    loss = F.substring("example_text", (F.col("loss_begin") + 1).cast("int"), size)
+    return with_examples(formatted).select(
         "conv_id",
         "position",
         role.alias("role"),
         unescape(body).alias("text"),
         unescape(loss).alias("loss_text"),
-        F.length("piece").alias("size"),
+        F.length("example_text").alias("size"),
     )
 
 
@@ -130,7 +131,7 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 conversation, turns, loss, counts = conv_id, hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
             turns.update(f"{role}\n{text}\n".encode())
             loss.update((loss_text or "").encode())
-            counts = [counts[0] + 1, counts[1] + len(loss_text or ""), counts[2] + size]
+            counts = [counts[0] + 1, counts[1] + len(loss_text or ""), counts[2] + (size or 0)]
         if done:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done, strict=True)], names)
             done = []
@@ -142,6 +143,7 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format ``conversations`` and sum up what can be read back from the result, one row per conversation.
 
+    ``formatted_chars`` is the length of all its examples, contexts included.
     A digest runs through a conversation in order, so each is streamed through one task, turn by
     turn, without being held there.
     """

@@ -48,6 +48,15 @@ def test_chat_reads_back(spark):
     assert examples[1].text.startswith(examples[0].text)
 
 
+def test_chat_examples_count_with_their_contexts(spark):
+    # Made-up turns; a turn is 24 characters longer than its role and text.
+    turns = [(1, 0, "user", "ab"), (1, 1, "assistant", "c"), (1, 2, "assistant", "d"), (1, 3, "user", "e"), (2, 0, "user", "f")]
+    frame = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
+    rows = chat_format.conversation_digests(frame).orderBy("conv_id").collect()
+    first, reply = 24 + len("userab"), 24 + len("assistantc")
+    assert [(r.n_turns, r.loss_chars, r.formatted_chars) for r in rows] == [(4, 2, 2 * first + 3 * reply), (1, 0, 0)]
+
+
 def test_archive_round_trip(spark):
     pages = [
         (1, "http://www.example.org/a?b=1", "<p>é</p>\r\n\r\nWARC/1.1"),

@@ -7,6 +7,12 @@ kernel matrix (the Nyström method), are the features of a ridge regression with
 language. Landmarks, whitening and regression are linear in the n-grams, so they fold into one
 weight matrix, and a batch of texts is scored by one matrix product.
 
+The best score names the nearest language even for a text in none of them, as the scores of all add up
+to about the same. So ``familiar`` takes each language alone: how common the text's n-grams are among
+that language's texts, at best, above the least to expect of a text in its own language. That least
+comes from the sample, each text held out in turn; below 0, a text is in no learned language. Without
+a language of ``LEAST_TEXTS`` texts in the sample there is no such bound, and no text falls below it.
+
 The sample is bounded: about ``per_language`` texts of each language, chosen by a hash of the id.
 Each gives a bit set of fixed size, and only these reach the driver. Every text is scored whole.
 
@@ -36,6 +42,9 @@ PLACES = 1 << 14
 PER_LANGUAGE = 400
 LANDMARKS = 256
 RIDGE = 1e-3
+LEAST_TEXTS = 20
+#: Standard deviation of the logarithms in ``LanguageModel.common`` over the n-grams of a text, about.
+SPREAD = 2.0
 
 
 @dataclass(frozen=True)
@@ -43,6 +52,10 @@ class LanguageModel:
     languages: tuple[str, ...]
     #: One row per n-gram place, one column per language.
     weights: np.ndarray
+    #: The logarithm of the share of a language's texts that have an n-gram, in the same order.
+    common: np.ndarray
+    #: The least closeness to expect of a text in its own language: slope over the logarithm of its n-grams, and start.
+    least: np.ndarray
 
 
 def present(texts: list[str | None]) -> np.ndarray:
@@ -77,6 +90,36 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def closeness(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """How common a text's n-grams are on average; few of them say little, so a standard error is granted."""
+    size = np.maximum(grams.sum(axis=1), 1).reshape(-1, *[1] * (common.ndim - 1))
+    return grams @ common / size + SPREAD / np.sqrt(size)
+
+
+def commonness(grams: np.ndarray, label: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """How common each n-gram is in each language, and the least closeness to expect of the languages' own texts.
+
+    Longer texts have more of the rare n-grams, so the least is a line over the logarithm of their number.
+    """
+    common, near, size = [], [], []
+    for language in range(count):
+        own = grams[label == language]
+        having = own.sum(axis=0)
+        common.append(np.log((having + 0.5) / (len(own) + 1)))
+        if len(own) >= LEAST_TEXTS:
+            # Every text is measured by the others.
+            near.append(closeness(own, np.log(np.maximum(having - 0.5, 0.5) / len(own))))
+            size.append(np.log(np.maximum(own.sum(axis=1), 1)))
+    line = np.array([0.0, -np.inf])
+    if near:
+        near, size = np.concatenate(near), np.concatenate(size)
+        slope = min(0.0, np.cov(size, near)[0, 1] / max(np.var(size), 1e-9))
+        low, middle = np.quantile(near - slope * size, [0.001, 0.5])
+        # Texts outside the sample may lie lower, by a third of the way from the middle to the lowest.
+        line = np.array([slope, low - (middle - low) / 3])
+    return np.stack(common, axis=1).astype(np.float32), line
+
+
 def fit(languages: Sequence[str], grams: np.ndarray, landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
     """Learn from the n-gram rows of labelled texts; every language gets as many landmarks as the others."""
     names, label = np.unique(np.array(languages, dtype=object), return_inverse=True)
@@ -95,7 +138,8 @@ def fit(languages: Sequence[str], grams: np.ndarray, landmarks: int = LANDMARKS,
         features.T @ (weight * features) + ridge * np.eye(features.shape[1]), features.T @ (weight * target)
     )
     folded = marks.T @ whiten @ solved[:-1]
-    return LanguageModel(tuple(names), np.vstack([folded, solved[-1:]]).astype(np.float32))
+    weights = np.vstack([folded, solved[-1:]]).astype(np.float32)
+    return LanguageModel(tuple(names), weights, *commonness(grams, label, len(names)))
 
 
 def train(docs: DataFrame, may_learn: Column, per_language: int = PER_LANGUAGE) -> LanguageModel | None:
@@ -117,11 +161,13 @@ def train(docs: DataFrame, may_learn: Column, per_language: int = PER_LANGUAGE)
     return fit([r["lang"] for r in rows], np.unpackbits(bits, axis=1).astype(np.float32))
 
 
-def scores(model: LanguageModel, texts: list[str | None]) -> np.ndarray:
-    """One score per text and language; 1 for a clear member, 0 for a clear stranger."""
+def scores(model: LanguageModel, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """One score per text and language, 1 for a clear member and 0 for a clear stranger; and ``familiar`` per text."""
     grams = present(texts).astype(np.float32)
     size = np.sqrt(np.maximum(grams.sum(axis=1, keepdims=True), 1))
-    return np.clip((grams @ model.weights[:-1] / size + model.weights[-1] + 1) / 2, 0, 1)
+    score = np.clip((grams @ model.weights[:-1] / size + model.weights[-1] + 1) / 2, 0, 1)
+    slope, start = model.least
+    return score, closeness(grams, model.common).max(axis=1) - (2 * slope * np.log(size[:, 0]) + start)
 
 
 def _predict(model: LanguageModel | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -129,30 +175,30 @@ def _predict(model: LanguageModel | None) -> Callable[[Iterator[pa.RecordBatch]]
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for lo, hi in chunks(texts):
-                part, best = texts[lo:hi], np.zeros(hi - lo)
+                part, best, familiar = texts[lo:hi], np.zeros(hi - lo), np.zeros(hi - lo)
                 names = np.full(hi - lo, UNKNOWN, dtype=object)
                 # In slices, as short texts are many to a chunk.
                 for at in range(0, (hi - lo) if model else 0, 512):
-                    found = scores(model, part[at : at + 512])
+                    found, familiar[at : at + 512] = scores(model, part[at : at + 512])
                     best[at : at + 512] = found.max(axis=1)
                     names[at : at + 512] = np.array(model.languages, dtype=object)[found.argmax(axis=1)]
                 for i, text in enumerate(part):
                     if not text or not any(map(str.isalpha, text)):
-                        names[i], best[i] = UNKNOWN, 0.0
+                        names[i], best[i], familiar[i] = UNKNOWN, 0.0, 0.0
                 kept = batch.slice(lo, hi - lo)
                 yield pa.RecordBatch.from_arrays(
-                    [*kept.columns[1:], pa.array(names, pa.string()), pa.array(best)],
-                    [*kept.schema.names[1:], "lang_pred", "score"],
+                    [*kept.columns[1:], pa.array(names, pa.string()), pa.array(best), pa.array(familiar)],
+                    [*kept.schema.names[1:], "lang_pred", "score", "familiar"],
                 )
 
     return run
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, keep: Sequence[str | Column] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` with ``lang_pred`` and ``score`` (0 to 1) of each row's whole text."""
+    """The columns ``keep`` with ``lang_pred``, ``score`` (0 to 1) and ``familiar`` of each row's whole text."""
     rows = docs.select(F.col("text").alias("_text"), *keep)
-    fields = [*rows.schema.fields[1:], StructField("lang_pred", StringType()), StructField("score", DoubleType())]
-    return rows.mapInArrow(_predict(model), StructType(fields))
+    found = [("lang_pred", StringType()), ("score", DoubleType()), ("familiar", DoubleType())]
+    return rows.mapInArrow(_predict(model), StructType([*rows.schema.fields[1:], *(StructField(*f) for f in found)]))
 
 
 def held_out() -> Column:
@@ -164,4 +210,4 @@ def language_id_job(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, with a held-out quarter to measure accuracy on."""
     docs = table(spark, root, "documents")
     model = train(docs, ~held_out())
-    return identify(docs, model, ["doc_id", held_out().alias("held_out")])
+    return identify(docs, model, ["doc_id", held_out().alias("held_out")]).drop("familiar")

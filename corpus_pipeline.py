@@ -4,7 +4,7 @@
 written as Parquet and read again, so a lost executor repeats one stage at most. All but the last
 return the columns of ``documents``.
 
-1. language: documents in no known language go.
+1. language: documents in no language that the labelled ones teach go.
 2. near_duplicates: of documents with nearly the same wording, the one with the least id stays.
 3. decontamination: documents that hold a benchmark passage go.
 4. secrets: secrets are replaced by their kind; the documents stay.
@@ -23,9 +23,6 @@ from cantonal.llm import decontamination, language_id, mixing, near_duplicates,
 from cantonal.operators.fence import materialize
 from cantonal.session import run_dir, table
 
-#: Below this, a text resembles none of the languages learned from.
-LEAST_SCORE = 0.25
-
 
 def with_row(docs: DataFrame, *columns: str) -> DataFrame:
     """Some columns beside the whole row, whose own names can't clash with those of results."""
@@ -37,7 +34,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     if model is None:
         return docs
     found = language_id.identify(with_row(docs, "text"), model, keep=["_row"])
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("_row.*")
+    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("familiar") >= 0)).select("_row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

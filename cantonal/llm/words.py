@@ -31,12 +31,12 @@ def powers(n: int, base: np.uint64 = _STEP) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def chunks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
-    """Ranges of ``texts`` that hold about ``CHUNK_CHARS`` characters each; a longer text stands alone."""
+def chunks(texts: list[str | None], limit: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:
+    """Ranges of ``texts`` that hold up to ``limit`` characters each; a longer text stands alone."""
     start = size = 0
     for i, text in enumerate(texts):
         n = len(text) if text else 0
-        if size and size + n > CHUNK_CHARS:
+        if size and size + n > limit:
             yield start, i
             start, size = i, 0
         size += n

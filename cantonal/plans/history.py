@@ -8,6 +8,7 @@ does before profiling and clustering.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from cantonal.operators.filters import exclude_value, keep_values
 from cantonal.operators.topn import count_rows, sum_of, top_terms, with_share
 from cantonal.operators.totals import key_totals
 from cantonal.plans.live import live_totals_job
-from cantonal.schema import AMOUNT_SUM, KEYS, MEASURES
+from cantonal.schema import AMOUNT, AMOUNT_SUM, KEYS, MEASURES
 from cantonal.session import stored, table
 from cantonal.sources.history import (
     FIELDS,
@@ -32,8 +33,17 @@ from cantonal.sources.history import (
 )
 
 JUNK_YEAR = "scsc"
-#: Which load brought which file, beside the history table.
-LOADS, LOAD_SCHEMA = "_loads", "file_name string, load bigint"
+#: Which load brought which file up to which line, beside the history table. A load that ``grows`` a
+#: file adds to its earlier loads, any other replaces them.
+LOADS, LOAD_SCHEMA = "_loads", "file_name string, lines int, grows boolean, writer string, load string"
+REJECT_SCHEMA = "file_name string, line_no int, text string, reason string, load string"
+#: The writer of merged loads.
+MERGE = "merge"
+TABLE_SCHEMA = (
+    "file_name string, line_no int, year int, month int, sector string, province string, canton string, "
+    + ", ".join(f"{m} {AMOUNT.simpleString()}" for m in MEASURES)
+    + ", load string"
+)
 
 
 def history_from_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -55,38 +65,103 @@ def history_header_read_job(spark: SparkSession, root: str) -> DataFrame:
     return header_rows(read_with_header(spread(table(spark, root, "history_lines"))))
 
 
+def load_name(known: DataFrame | None, writer: str) -> str:
+    """The name of ``writer``'s load: the one it has, or a new one that sorts after all others.
+
+    Names hold the writer, so loads that start at the same time don't share one.
+    """
+    own = last = None
+    if known is not None:
+        own, last = known.agg(F.max(F.when(F.col("writer") == writer, F.col("load"))), F.max("load")).first()
+    return own or f"{int(last.split('-')[0]) + 1 if last else 1:012d}-{writer}"
+
+
+def valid_files(known: DataFrame) -> DataFrame:
+    """``(file_name, load, lines)`` of the loads whose rows count: the last whole one and what grew since."""
+    whole = known.groupBy("file_name").agg(F.max(F.when(~F.col("grows"), F.col("load"))).alias("_whole"))
+    rows = known.join(whole, "file_name").where(F.col("_whole").isNull() | (F.col("load") >= F.col("_whole")))
+    return rows.select("file_name", "load", "lines")
+
+
 def write_history(
     classified: DataFrame,
     target: str,
     rejects_target: str | None = None,
-    load: int | None = None,
-    replace: bool = True,
-) -> None:
+    writer: str | None = None,
+    known_files: str = "replace",
+) -> str:
     """Add classified extract lines to the history table at ``target``, laid out by year and load.
 
-    Every load writes folders of its own and then, in one small file, names the files it brought.
-    A file's valid rows are those of its latest load, so a corrected file replaces all of its old
-    rows and rejects at once, also in years it no longer mentions. Writing a ``load`` again replaces
-    it. With ``replace`` false, files that an earlier load brought are left out.
+    Every load writes folders of its own and then, in one small file, names the files it brought;
+    rows without that entry don't count, so a load that stops midway leaves nothing behind. A
+    ``writer`` that loads again (a repeated micro-batch) replaces its own load and no other. Files
+    that other loads brought are treated as ``known_files`` says:
+
+    * ``replace``: the new version replaces all their rows and rejects, also in years it no longer mentions;
+    * ``keep``: they stay as they are;
+    * ``grow``: lines after those already loaded are added.
+
+    Returns the name of the load.
     """
     spark = classified.sparkSession
     known = stored(spark, os.path.join(target, LOADS), LOAD_SCHEMA)
-    if load is None:
-        load = (known.agg(F.max("load")).first()[0] or 0) + 1 if known is not None else 1
-    if not replace and known is not None:
-        classified = classified.join(known.where(F.col("load") != load), "file_name", "left_anti")
-    classified = classified.withColumn("load", F.lit(load).cast("bigint")).persist()
+    writer = writer or uuid.uuid4().hex
+    load = load_name(known, writer)
+    if known is not None and known_files != "replace":
+        others = valid_files(known.where(F.col("load") != load)).groupBy("file_name").agg(F.max("lines").alias("_lines"))
+        if known_files == "keep":
+            classified = classified.join(others, "file_name", "left_anti")
+        else:
+            rows = classified.join(others, "file_name", "left")
+            classified = rows.where(F.col("line_no") > F.coalesce("_lines", F.lit(0))).drop("_lines")
+    classified = classified.persist()
     try:
-        parts = [
-            (history_rejects(classified).withColumn("load", F.lit(load)), rejects_target or f"{target}/_rejects", []),
-            (history_rows(classified).withColumn("load", F.lit(load)), target, ["year"]),
-            (classified.select("file_name", "load").distinct().coalesce(1), os.path.join(target, LOADS), []),
-        ]
-        for rows, path, by in parts:
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(*by, "load").parquet(path)
+        files = classified.groupBy("file_name").agg(F.max("line_no").alias("lines"))
+        files = files.withColumns({"grows": F.lit(known_files == "grow"), "writer": F.lit(writer)})
+        _write_load(load, history_rows(classified), history_rejects(classified), files, target, rejects_target)
     finally:
         classified.unpersist()
+    return load
+
+
+def _write_load(
+    load: str, rows: DataFrame, rejects: DataFrame, files: DataFrame, target: str, rejects_target: str | None
+) -> None:
+    """Write the folders of a load; it counts once its files are named, which comes last."""
+    parts = [
+        (rejects, rejects_target or f"{target}/_rejects", []),
+        (rows, target, ["year"]),
+        (files.coalesce(1), os.path.join(target, LOADS), []),
+    ]
+    for part, path, by in parts:
+        output = part.withColumn("load", F.lit(load)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        output.partitionBy(*by, "load").parquet(path)
+
+
+def merge_loads(spark: SparkSession, target: str, rejects_target: str | None = None) -> str | None:
+    """Bring the rows of all loads since the last merge together in one load, and return its name.
+
+    A stream writes small folders in every batch; merged from time to time, a reader opens few. Files
+    that got lines since the last merge are written whole, the others stay where they are. Replaced
+    folders are left in place for readers that still use them. Run it while no load is running.
+    """
+    known = stored(spark, os.path.join(target, LOADS), LOAD_SCHEMA)
+    if known is None:
+        return None
+    merged, last = known.agg(F.max(F.when(F.col("writer") == MERGE, F.col("load"))), F.max("load")).first()
+    if merged == last:
+        return None
+    valid = valid_files(known)
+    changed = valid.where(F.col("load") > F.lit(merged or "")).select("file_name").distinct()
+    files = valid.join(changed, "file_name").groupBy("file_name").agg(F.max("lines").alias("lines"))
+    files = files.withColumns({"grows": F.lit(False), "writer": F.lit(MERGE)})
+    rows = valid_loads(spark.read.schema(TABLE_SCHEMA).parquet(target), target)
+    rejects = valid_loads(spark.read.schema(REJECT_SCHEMA).parquet(rejects_target or f"{target}/_rejects"), target)
+    # The name sorts after the merged loads and before all later ones.
+    load = f"{last}~"
+    parts = [part.join(changed, "file_name").drop("load") for part in (rows, rejects)]
+    _write_load(load, *parts, files, target, rejects_target)
+    return load
 
 
 def load_extract_folder(spark: SparkSession, folder: str, target: str, rejects_target: str | None = None) -> None:
@@ -95,16 +170,17 @@ def load_extract_folder(spark: SparkSession, folder: str, target: str, rejects_t
 
 
 def valid_loads(rows: DataFrame, target: str) -> DataFrame:
-    """The rows (or rejects) of each file's latest load; all rows if the table has no loads."""
+    """The rows (or rejects) of the loads that count for each file; none before the first load."""
     known = stored(rows.sparkSession, os.path.join(target, LOADS), LOAD_SCHEMA)
     if known is None:
-        return rows
-    return rows.join(known.groupBy("file_name").agg(F.max("load").alias("load")), ["file_name", "load"])
+        return rows.limit(0)
+    return rows.join(valid_files(known).drop("lines"), ["file_name", "load"])
 
 
 def read_history_table(spark: SparkSession, target: str) -> DataFrame:
     """The stored history table in its column order."""
-    return valid_loads(spark.read.parquet(target), target).select("file_name", "line_no", *FIELDS)
+    rows = spark.read.schema(TABLE_SCHEMA).parquet(target)
+    return valid_loads(rows, target).select("file_name", "line_no", *FIELDS)
 
 
 # ----- historical dashboard panels ---------------------------------------------------------

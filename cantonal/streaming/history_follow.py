@@ -1,21 +1,65 @@
-"""Follow new extract files as they arrive and append their rows to the history table.
+"""Follow new extract files as they arrive and add their rows to the history table.
 
-The landing folder receives files of extract lines ``(file_name, line_no, raw)``, each holding
-all lines of one or more extracts. Every micro-batch parses its lines with the batch loader's
-expressions and is one load of the history table, so a replayed micro-batch replaces itself. A file
-name that an earlier batch brought adds nothing. The file source's checkpoint records which files
-are done. Rejected lines go to their own table the same way.
+Two kinds of arrival:
+
+* ``start_history_follow``: finished extracts. The landing folder receives tables of lines
+  ``(file_name, line_no, raw)``, each holding all lines of one or more extracts. A file name that the
+  history table already knows adds nothing.
+* ``start_growing_follow``: raw extract files that are still being written. Each finished line is
+  added once, also after a restart and when all progress was forgotten, since the history table
+  knows how many lines of a file it holds.
+
+Every micro-batch parses its lines with the batch loader's expressions and is one load of the
+history table, named after the checkpoint, so a repeated micro-batch replaces itself and the loads of
+others stay. Rejected lines go to their own table the same way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cantonal.plans.history import write_history
 from cantonal.schema import HISTORY_LINE_SCHEMA
+from cantonal.session import stored
+from cantonal.sources.growing_files import GrowingFiles
 from cantonal.sources.history import FIELDS, classify_history_lines
+from cantonal.sources.versions import latest_version, read_latest, write_version
+
+LINE_COUNTS = "file_name string, before bigint, lines bigint"
+
+
+def checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """A name kept in the checkpoint: a new checkpoint has a new one, also at the same place."""
+    path = os.path.join(checkpoint, "writer")
+    known = stored(spark, path, "id string")
+    found = known.agg(F.min("id")).first()[0] if known is not None else None
+    if found is None:
+        found = uuid.uuid4().hex
+        spark.range(1).select(F.lit(found).alias("id")).coalesce(1).write.mode("append").parquet(path)
+    return found
+
+
+def _print_rows(rows: Iterator[Row]) -> None:
+    for row in rows:
+        print(*row, sep=";")
+
+
+def _echo(spark: SparkSession, target: str, load: str) -> None:
+    """Print the rows of a load where they are, in the logs of the tasks."""
+    added = spark.read.parquet(target).where(F.col("load") == load)
+    added.select("file_name", "line_no", *FIELDS).foreachPartition(_print_rows)
+
+
+def _start(stream: DataFrame, write_batch, checkpoint: str, trigger: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
 
 
 def start_history_follow(
@@ -31,21 +75,75 @@ def start_history_follow(
 ) -> StreamingQuery:
     """Start following ``landing``; rows go to ``target``, rejects to ``rejects`` (by default inside it).
 
-    With ``echo``, appended rows are printed, one partition at a time.
+    With ``echo``, the tasks print the rows that they add.
     """
     reader = spark.readStream.schema(HISTORY_LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.parquet(landing)
+    name = checkpoint_id(spark, checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classified = classify_history_lines(batch.dropDuplicates(["file_name", "line_no"]))
-        write_history(classified, target, rejects, load=batch_id + 1, replace=False)
+        load = write_history(classified, target, rejects, f"{name}.{batch_id}", "keep")
         if echo:
-            added = spark.read.parquet(target).where(F.col("load") == batch_id + 1)
-            for row in added.select("file_name", "line_no", *FIELDS).toLocalIterator():
-                print(*row, sep=";")
+            _echo(spark, target, load)
 
-    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
+    return _start(reader.parquet(landing), write_batch, checkpoint, trigger, available_now)
+
+
+def number_lines(pieces: DataFrame, counts: str, batch_id: int) -> DataFrame:
+    """Give the lines of a batch of ``growing_files`` their numbers in the whole file, from 1.
+
+    The table at ``counts`` keeps the lines of every file before and after the latest batch, so a
+    repeated batch gets the same numbers.
+    """
+    spark = pieces.sparkSession
+    sizes = pieces.groupBy("file_name", "piece").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy("file_name").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_earlier", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+    new = sizes.groupBy("file_name").agg(F.sum("_size").alias("_new"))
+    version = latest_version(spark, counts)
+    if version is None:
+        known = spark.createDataFrame([], "file_name string, before bigint")
+    else:
+        latest = "before" if version == batch_id else "lines"
+        known = read_latest(spark, counts, LINE_COUNTS).select("file_name", F.col(latest).alias("before"))
+    both = known.join(new, "file_name", "full").select(
+        "file_name",
+        F.coalesce("before", F.lit(0)).cast("bigint").alias("before"),
+        (F.coalesce("before", F.lit(0)) + F.coalesce("_new", F.lit(0))).cast("bigint").alias("lines"),
+    )
+    write_version(both, counts, batch_id)
+    before = read_latest(spark, counts, LINE_COUNTS).select("file_name", "before")
+    lines = pieces.join(sizes, ["file_name", "piece"]).join(before, "file_name")
+    line_no = (F.col("before") + F.col("_earlier") + F.col("place") + 1).cast("int")
+    return lines.select("file_name", line_no.alias("line_no"), "raw")
+
+
+def start_growing_follow(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    checkpoint: str,
+    rejects: str | None = None,
+    pattern: str = "*.csv",
+    echo: bool = False,
+    trigger: str = "30 seconds",
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Start following the extract files of ``folder`` and its subfolders while they are written.
+
+    Lines without a line feed wait for it. ``file_name`` in the history table is the path below
+    ``folder``, so files of the same name in different subfolders are different files.
+    """
+    spark.dataSource.register(GrowingFiles)
+    pieces = spark.readStream.format("growing_files").option("pattern", pattern).load(folder)
+    name = checkpoint_id(spark, checkpoint)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = number_lines(batch, os.path.join(checkpoint, "line_counts"), batch_id)
+        load = write_history(classify_history_lines(lines), target, rejects, f"{name}.{batch_id}", "grow")
+        if echo:
+            _echo(spark, target, load)
+
+    return _start(pieces, write_batch, checkpoint, trigger, available_now)

@@ -17,6 +17,7 @@ others stay. Rejected lines go to their own table the same way.
 from __future__ import annotations
 
 import os
+import sys
 import uuid
 from collections.abc import Iterator
 
@@ -47,7 +48,8 @@ def checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
 
 def _print_rows(rows: Iterator[Row]) -> None:
     for row in rows:
-        print(*row, sep=";")
+        # One write per row, as tasks may share an output.
+        sys.stdout.write(";".join(map(str, row)) + "\n")
 
 
 def _echo(spark: SparkSession, target: str, load: str) -> None:

@@ -1,17 +1,18 @@
-"""Find benchmark passages in training documents with a positional inverted index.
+"""Find benchmark passages in training documents with a stored positional inverted index.
 
-The documents are indexed where they lie: each task keeps, for every benchmark word, the sorted
-list of places where its documents have it. A window of consecutive benchmark words is looked up
-by its rarest word first; the lists of the others, in order of rarity, are shifted by their offset
-in the window and intersected with it, until only the places of the whole phrase are left. With
-``slop``, a word may also stand that many places off, which finds near matches.
+The index (``cantonal.llm.word_index``) is written once and serves any number of benchmarks. Every ten
+words in a row of a benchmark item are a phrase. A phrase is looked up from its rarest word: that word's
+places, shifted by its offset in the phrase, are intersected with the shifted lists of the others in
+order of rarity, until only the places of the whole phrase are left. With ``slop``, a word may also
+stand that many places off, which finds near matches.
 
-No document leaves its task. The benchmark, the small side, is cut into slices of bounded length
-that are sent to the tasks one after the other, so its size is not limited by memory.
+Only the lists of benchmark words are read, segment by segment. Equal phrases are looked up once,
+and phrases are taken in portions of a bounded number of places, so neither repetitive texts nor a
+long benchmark need more memory.
 
 Words are runs of digits, letters (A-Z taken as a-z) and characters beyond ASCII, compared by
-64-bit hashes. Items shorter than a window are one window; items without words, and items without
-an id, match nothing. Null and empty texts have no words. Repeated rows each give a row.
+64-bit hashes. Items shorter than a phrase are one phrase. Items without words or without an id match
+nothing. Null and empty texts have no words. Repeated rows each give a row.
 """
 
 from __future__ import annotations
@@ -22,165 +23,178 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from cantonal.llm.word_index import Segment, by_segment, document_of, whole_segments, write_index
 from cantonal.llm.words import chunks, word_hashes
 from cantonal.operators.fence import materialize
 from cantonal.session import run_dir, table
 
 WINDOW = 10
 SLOP = 2
-#: Characters of benchmark text sent to the tasks at once.
-SLICE_CHARS = 4_000_000
-SPANS = ArrayType(StructType([StructField("begin", LongType()), StructField("end", LongType())]))
-
-
-class Phrases:
-    """The windows of some items, by length, over a numbered vocabulary."""
-
-    def __init__(self, ids: Sequence[str], texts: Sequence[str], window: int) -> None:
-        self.ids = np.array(ids, dtype=object)
-        hashes, edges = word_hashes(list(texts))
-        self.vocabulary, terms = np.unique(hashes, return_inverse=True)
-        self.windows: list[tuple[np.ndarray, np.ndarray]] = []
-        sizes = np.diff(edges)
-        for length in np.unique(np.minimum(sizes[sizes > 0], window)):
-            items = np.flatnonzero(np.minimum(sizes, window) == length)
-            starts = np.concatenate([np.arange(edges[i], edges[i + 1] - length + 1) for i in items])
-            owners = np.repeat(items, sizes[items] - length + 1)
-            self.windows.append((terms[starts[:, None] + np.arange(length)], owners))
-
-
-class Index:
-    """Places of vocabulary words in a run of documents."""
-
-    def __init__(self, texts: list[str | None], vocabulary: np.ndarray) -> None:
-        hashes, self.edges = word_hashes(texts)
-        at = np.minimum(np.searchsorted(vocabulary, hashes), max(len(vocabulary) - 1, 0))
-        known = vocabulary[at] == hashes if len(vocabulary) else np.zeros(len(hashes), dtype=bool)
-        self.terms = np.where(known, at, -1)
-        places = np.flatnonzero(known)
-        self.places = places[np.argsort(self.terms[places], kind="stable")]
-        self.counts = np.bincount(self.terms[places], minlength=len(vocabulary))
-        self.first = np.concatenate([[0], np.cumsum(self.counts)])
-        self.ends = np.repeat(self.edges[1:], np.diff(self.edges))
-        self.starts = np.repeat(self.edges[:-1], np.diff(self.edges))
-
-    def find(self, windows: np.ndarray, slop: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Start places of the windows, and which window each is."""
-        length = windows.shape[1]
-        counts = self.counts[windows]
-        which = np.flatnonzero(counts.min(axis=1) > 0)
-        rarest = np.argsort(counts[which], axis=1, kind="stable")
-        lead = windows[which, rarest[:, 0]]
-        sizes = self.counts[lead]
-        run = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        row = np.repeat(np.arange(len(which)), sizes)
-        lead_places = self.places[self.first[lead][row] + run]
-        start = lead_places - rarest[row, 0]
-        fits = (start >= self.starts[lead_places]) & (start + length <= self.ends[lead_places])
-        start, row = start[fits], row[fits]
-        for turn in range(1, length):
-            offset = rarest[row, turn]
-            wanted = windows[which[row], offset]
-            place = start + offset
-            found = self.terms[place] == wanted
-            for shift in range(1, slop + 1):
-                for other in (place - shift, place + shift):
-                    inside = (other >= self.starts[start]) & (other < self.ends[start])
-                    found |= inside & (self.terms[np.where(inside, other, 0)] == wanted)
-            start, row = start[found], row[found]
-        return start, which[row]
-
-
-def _match(phrases: Phrases, slop: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+#: Phrases sent to the tasks at once, and places that a task compares at once.
+SLICE_PHRASES, PORTION = 200_000, 2_000_000
+
+_HITS = "segment bigint, first int, begin bigint, end bigint, phrase bigint, near boolean"
+
+
+def _phrases(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0).to_pylist()
+            ids, texts = batch.column(0), batch.column(1).to_pylist()
             for lo, hi in chunks(texts):
-                part = batch.slice(lo, hi - lo)
-                index = Index(texts[lo:hi], phrases.vocabulary)
-                delta = np.zeros(len(index.terms) + 1, dtype=np.int64)
-                hits, near = [], []
-                for windows, owners in phrases.windows:
-                    start, which = index.find(windows)
-                    np.add.at(delta, start, 1)
-                    np.add.at(delta, start + windows.shape[1], -1)
-                    hits.append((start, owners[which]))
-                    if slop:
-                        start, which = index.find(windows, slop)
-                        near.append((start, owners[which]))
-                edges = np.diff(np.concatenate([[0], np.cumsum(delta[:-1]) > 0, [0]]).astype(np.int8))
-                begins, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *part.columns,
-                        pa.array(np.diff(index.edges)),
-                        _spans(index, begins, ends),
-                        _items(index, hits, phrases.ids),
-                        _items(index, near, phrases.ids),
-                    ],
-                    [*part.schema.names, "n_words", "spans", "items", "near_items"],
-                )
+                hashes, edges = word_hashes(texts[lo:hi])
+                sizes = np.diff(edges)
+                lengths = np.minimum(sizes, window)
+                counts = np.where(sizes > 0, sizes - lengths + 1, 0)
+                owner = np.repeat(np.arange(hi - lo), counts)
+                start = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + edges[:-1][owner]
+                ends = np.cumsum(lengths[owner])
+                places = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - lengths[owner], lengths[owner])
+                terms = hashes[places + np.repeat(start, lengths[owner])].view(np.int64)
+                lists = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), terms)
+                yield pa.RecordBatch.from_arrays([ids.slice(lo, hi - lo).take(pa.array(owner)), lists], ["item_id", "terms"])
 
     return run
 
 
-def _spans(index: Index, begins: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Runs of hit words of each document, cut where documents meet."""
-    out: list[list[dict[str, int]]] = [[] for _ in range(len(index.edges) - 1)]
-    for begin, end in zip(begins.tolist(), ends.tolist(), strict=True):
-        while begin < end:
-            doc = int(np.searchsorted(index.edges, begin, "right")) - 1
-            stop = min(end, int(index.edges[doc + 1]))
-            out[doc].append({"begin": begin - int(index.edges[doc]), "end": stop - int(index.edges[doc])})
-            begin = stop
-    return pa.array(out, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))
+def phrases(items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``(item_id, terms, phrase)``: the phrases of ``items (item_id, text)``, each with a key of its own."""
+    known = items.where("item_id IS NOT NULL").select(F.col("item_id").cast("string").alias("item_id"), "text")
+    found = known.mapInArrow(_phrases(window), "item_id string, terms array<bigint>").distinct()
+    return found.withColumn("phrase", F.xxhash64("terms"))
+
+
+class Places:
+    """The places of a segment's words, as one sorted list of (word, place)."""
+
+    def __init__(self, segment: Segment) -> None:
+        self.segment = segment
+        self.counts = np.diff(segment.offsets)
+        self.stride = int(segment.first[-1] + segment.sizes[-1]) + 1
+        self.keys = np.repeat(np.arange(len(self.counts)), self.counts) * self.stride + segment.places
+
+    def has(self, words: np.ndarray, places: np.ndarray) -> np.ndarray:
+        wanted = words * self.stride + places
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return self.keys[at] == wanted
+
+    def find(self, terms: np.ndarray, slop: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Where the phrases ``terms``, one a row, begin, and which phrase that is."""
+        words = self.segment.find(terms.ravel()).reshape(terms.shape)
+        which = np.flatnonzero(words.min(axis=1) >= 0)
+        words = words[which]
+        order = np.argsort(self.counts[words], axis=1, kind="stable")
+        portion = np.cumsum(self.counts[words[np.arange(len(which)), order[:, 0]]]) // PORTION
+        starts, found = [np.empty(0, np.int64)], [which[:0]]
+        for rows in np.split(np.arange(len(which)), np.flatnonzero(np.diff(portion)) + 1):
+            start, row = self._intersect(words[rows], order[rows], slop)
+            starts.append(start)
+            found.append(which[rows][row])
+        return np.concatenate(starts), np.concatenate(found)
+
+    def _intersect(self, words: np.ndarray, order: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
+        length, first = words.shape[1], self.segment.first
+        lead = words[np.arange(len(words)), order[:, 0]]
+        sizes = self.counts[lead]
+        row = np.repeat(np.arange(len(words)), sizes)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + self.segment.offsets[lead][row]
+        start = self.segment.places[place] - order[row, 0]
+        inside = (start >= 0) & (start + length < self.stride)
+        start, row = start[inside], row[inside]
+        doc = document_of(first, start)
+        whole = doc == document_of(first, start + length - 1)
+        start, row, doc = start[whole], row[whole], doc[whole]
+        for turn in range(1, length):
+            offset = order[row, turn]
+            wanted, place = words[row, offset], start + offset
+            fits = self.has(wanted, place)
+            for shift in (s for k in range(1, slop + 1) for s in (-k, k)):
+                near = np.clip(place + shift, 0, self.stride - 2)
+                fits |= self.has(wanted, near) & (document_of(first, near) == doc)
+            start, row, doc = start[fits], row[fits], doc[fits]
+        return start, row
+
+
+def _search(asked: list[tuple[np.ndarray, np.ndarray]], slop: int) -> Callable[[Iterator[Segment]], Iterator[pa.RecordBatch]]:
+    """Runs of words that lie in a phrase, and the phrases of each document."""
+
+    def run(segments: Iterator[Segment]) -> Iterator[pa.RecordBatch]:
+        for segment in segments:
+            if not len(segment.terms):
+                continue
+            places, first = Places(segment), segment.first
+            cover = np.zeros(places.stride + 1, dtype=np.int64)
+            for terms, keys in asked:
+                for reach in sorted({0, slop}):
+                    start, which = places.find(terms, reach)
+                    if not reach:
+                        np.add.at(cover, start, 1)
+                        np.add.at(cover, start + terms.shape[1], -1)
+                    doc, phrase = np.unique(np.stack([document_of(first, start), keys[which]]), axis=1)
+                    yield _rows(segment, doc, phrase=phrase, near=np.full(len(doc), reach > 0))
+            covered = np.cumsum(cover)[:-1] > 0
+            border = np.zeros(len(covered), dtype=bool)
+            border[first] = True
+            before = np.concatenate([[False], covered[:-1]])
+            begins = np.flatnonzero(covered & (~before | border))
+            ends = np.flatnonzero(before & (~covered | border))
+            doc = document_of(first, begins)
+            yield _rows(segment, doc, begin=begins - first[doc], end=ends - first[doc])
+
+    return run
 
 
-def _items(index: Index, hits: list[tuple[np.ndarray, np.ndarray]], ids: np.ndarray) -> pa.Array:
-    out: list[list[str]] = [[] for _ in range(len(index.edges) - 1)]
-    if hits:
-        start, item = (np.concatenate(c) for c in zip(*hits, strict=True))
-        doc = np.searchsorted(index.edges, start, "right") - 1
-        for d, i in np.unique(np.stack([doc, item]), axis=1).T:
-            out[d].append(ids[i])
-    return pa.array(out, pa.list_(pa.string()))
+def _rows(segment: Segment, doc: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    kinds = {"begin": pa.int64(), "end": pa.int64(), "phrase": pa.int64(), "near": pa.bool_()}
+    columns = [pa.array(values[c], t) if c in values else pa.nulls(len(doc), t) for c, t in kinds.items()]
+    columns = [pa.array(np.full(len(doc), segment.number)), pa.array(segment.first[doc]), *columns]
+    return pa.RecordBatch.from_arrays(columns, ["segment", "first", *kinds])
 
 
 def find_passages(
-    docs: DataFrame,
-    items: DataFrame,
-    keep: Sequence[str] = ("doc_id",),
-    window: int = WINDOW,
-    slop: int = SLOP,
-    slice_chars: int = SLICE_CHARS,
+    index: DataFrame, items: DataFrame, window: int = WINDOW, slop: int = SLOP, least_words: int = 1
 ) -> DataFrame:
-    """Benchmark passages of ``items (item_id, text)`` in the texts of ``docs``, one row per document.
+    """Benchmark passages of ``items (item_id, text)`` in the documents of ``index``, one row per document.
 
-    Returns the columns ``keep`` and ``n_words``, ``spans`` (begin and end of the runs of words that
-    lie in some window), ``items`` (sorted ids of items with a window in the text, as strings) and
-    ``near_items`` (the same, allowing for ``slop``).
+    ``index`` comes from ``write_index``. Returns the columns that it keeps and ``n_words``, ``spans`` (begin
+    and end of the runs of words that lie in some phrase), ``items`` (sorted ids of items with a phrase in
+    the text, as strings) and ``near_items`` (the same, allowing for ``slop``). Phrases of fewer than
+    ``least_words`` words, which are whole items, are left out.
     """
-    known = items.where("item_id IS NOT NULL AND text IS NOT NULL")
-    known = known.select(F.col("item_id").cast("string").alias("item_id"), "text")
-    slices = int((known.agg(F.sum(F.length("text"))).first()[0] or 0) // slice_chars) + 1
-    found = ["n_words", "spans", "items", "near_items"]
-    rows = docs.select(F.col("text").alias("_text"), F.struct(*keep).alias("_kept"))
-    results = [StructField("n_words", LongType()), StructField("spans", SPANS)]
-    results += [StructField(c, ArrayType(StringType())) for c in found[2:]]
-    for k in range(slices):
-        part = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == k).collect()
-        phrases = Phrases([r[0] for r in part], [r[1] for r in part], window)
-        columns = rows.columns
-        rows = rows.mapInArrow(_match(phrases, slop), StructType([*rows.schema.fields, *results]))
-        if "_found" in columns:
-            rows = rows.withColumns({c: F.concat(F.col("_found")[c], c) for c in found[1:]})
-        if slices > 1:
-            rows = rows.select("_text", "_kept", F.struct(*found).alias("_found"))
-            rows = materialize(rows, f"{run_dir(docs.sparkSession, 'passages')}/{k}")
-    rows = rows.select("_kept.*", *found) if slices == 1 else rows.select("_kept.*", "_found.*")
-    return rows.withColumns({c: F.array_sort(F.array_distinct(c)) for c in found[2:]})
+    spark, folder = index.sparkSession, run_dir(index.sparkSession, "passages")
+    owners = materialize(phrases(items, window).where(F.size("terms") >= least_words), f"{folder}/phrases")
+    unique = owners.select("phrase", "terms").dropDuplicates(["phrase"])
+    slices = unique.count() // SLICE_PHRASES + 1
+    hits = spark.createDataFrame([], _HITS)
+    for turn in range(slices):
+        part = unique.where(F.pmod("phrase", F.lit(slices)) == turn)
+        rows = part.collect()
+        asked = []
+        for length in sorted({len(r.terms) for r in rows}):
+            same = [r for r in rows if len(r.terms) == length]
+            asked.append((np.array([r.terms for r in same]), np.array([r.phrase for r in same])))
+        lists = index.join(part.select(F.explode("terms").alias("term")).distinct(), "term", "left_semi")
+        hits = hits.unionByName(whole_segments(lists, index).mapInArrow(by_segment(_search(asked, slop)), _HITS))
+    hits = materialize(hits, f"{folder}/hits")
+
+    place = ["segment", "first"]
+    spans = hits.where("begin IS NOT NULL").groupBy(*place)
+    spans = spans.agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("spans"))
+    ids = hits.where("phrase IS NOT NULL").join(owners.select("phrase", "item_id"), "phrase").groupBy(*place)
+    ids = ids.agg(
+        *[
+            F.array_sort(F.collect_set(F.when(F.col("near") == near, F.col("item_id")))).alias(name)
+            for name, near in (("items", False), ("near_items", slop > 0))
+        ]
+    )
+    # Documents without words share their place with the next one, and have no hits.
+    docs = index.where("term IS NULL").select(
+        "segment", F.when(F.col("n") > 0, F.col("first")).alias("first"), F.col("n").cast("bigint").alias("n_words"), "doc"
+    )
+    found = docs.join(spans, place, "left").join(ids, place, "left")
+    empty = {"spans": "array<struct<begin:bigint,end:bigint>>", "items": "array<string>", "near_items": "array<string>"}
+    filled = [F.coalesce(c, F.array().cast(t)).alias(c) for c, t in empty.items()]
+    return found.select("doc.*", "n_words", *filled)
 
 
 def hit_words(spans: str) -> Column:
@@ -196,7 +210,8 @@ def hit_words(spans: str) -> Column:
 
 def decontamination_job(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document is benchmark text, and of which items."""
-    found = find_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    index = write_index(table(spark, root, "documents"), f"{run_dir(spark, 'word-index')}/documents")
+    found = find_passages(index, table(spark, root, "benchmark"))
     hit = hit_words("spans")
     return found.select(
         "doc_id",

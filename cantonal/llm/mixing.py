@@ -170,12 +170,12 @@ def mix_sources(
 
 def taken_words(mixed: DataFrame) -> DataFrame:
     """One row per document: how many of its words the mix takes, repeats counted."""
-    # Documents with words have places of their own in their source, which tells repeated rows apart.
-    worded = mixed.where("size > 0").groupBy("doc_id", "source", "start", "size", "source_size", "target")
-    out = worded.agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
-    empty = mixed.where("size = 0").withColumn("taken", F.lit(0).cast("bigint")).withColumn("first_slot", F.col("slot"))
-    columns = ["doc_id", "size", "source_size", "target", "taken", "first_slot"]
-    return out.select(columns).unionByName(empty.select(columns))
+    # Documents with words have places of their own in their source, which tells repeated rows apart;
+    # one without words has a single row here, so any number of its own does.
+    apart = F.when(F.col("size") == 0, F.monotonically_increasing_id())
+    rows = mixed.withColumn("_apart", apart).groupBy("doc_id", "source", "start", "size", "source_size", "target", "_apart")
+    out = rows.agg(F.sum("n_words").cast("bigint").alias("taken"), F.min("slot").alias("first_slot"))
+    return out.select("doc_id", "size", "source_size", "target", "taken", "first_slot")
 
 
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:

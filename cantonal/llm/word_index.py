@@ -112,6 +112,7 @@ class Segment:
 
     def __init__(self, rows: pa.Table) -> None:
         rows = rows.combine_chunks()
+        self.number = rows.column("segment")[0].as_py()
         n_docs = rows.column("term").null_count
         docs, lists = rows.slice(0, n_docs), rows.slice(n_docs)
         self.docs = docs.column("doc")

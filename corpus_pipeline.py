@@ -11,7 +11,8 @@ return the columns of ``documents``.
 5. mix: sources are mixed by weight; ``taken`` says how many words of a document the mix takes.
 
 Null texts are no known language. Rows that repeat a document's id and text are dropped with the
-near duplicates. Further columns are kept. No documents give no mix.
+near duplicates; different texts that share an id, or have none, are different documents. Further
+columns are kept. No documents give no mix.
 """
 
 from __future__ import annotations
@@ -20,10 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cantonal.llm import decontamination, language_id, mixing, near_duplicates, secret_scan
+from cantonal.llm.word_index import write_index
 from cantonal.operators.fence import materialize
 from cantonal.session import run_dir, table
 
 
+#: Benchmark items of fewer words, such as "yes", stand in clean documents too and drop none.
+LEAST_ITEM_WORDS = 8
+
+
 def with_row(docs: DataFrame, *columns: str) -> DataFrame:
     """Some columns beside the whole row, whose own names can't clash with those of results."""
     return docs.select(*columns, F.struct("*").alias("_row"))
@@ -37,15 +43,34 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("familiar") >= 0)).select("_row.*")
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``(key, text, source, _row)``: the id is the key; where it is missing or repeated, a hash of id and text."""
+    odd = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("_id"))
+    key = F.col("doc_id").cast("bigint")
+    rows = docs
+    if not odd.isEmpty():
+        rows = docs.join(odd.withColumn("_odd", F.lit(True)), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+        hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+        key = F.when(F.col("_odd"), hashed).otherwise(key)
+    return rows.select(key.alias("key"), "text", "source", F.struct(*docs.columns).alias("_row"))
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    groups = near_duplicates.near_duplicates(docs)
-    copies = groups.where("doc_id != class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    rows = with_keys(docs)
+    groups = near_duplicates.near_duplicates(rows.select(F.col("key").alias("doc_id"), "text"))
+    copies = groups.where("doc_id != class_id").select(F.col("doc_id").alias("key"))
+    kept = rows.join(copies, "key", "left_anti")
+    # Only rows with a hash for a key can be equal in id and text.
+    once = kept.where(F.col("key") >= 1 << 62).dropDuplicates(["key"])
+    return kept.where(F.col("key") < 1 << 62).unionByName(once).select("_row.*")
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    found = decontamination.find_passages(with_row(docs, "text"), table(spark, root, "benchmark"), ["_row"], slop=0)
-    return found.where(F.size("items") == 0).select("_row.*")
+    # Equal texts hold the same passages, so a hash of the text is enough to find a document again.
+    rows = docs.select(F.xxhash64("text", F.length("text")).alias("text_key"), "text", F.struct("*").alias("_row"))
+    index = write_index(rows, f"{run_dir(spark, 'word-index')}/corpus", ["text_key"])
+    found = decontamination.find_passages(index, table(spark, root, "benchmark"), slop=0, least_words=LEAST_ITEM_WORDS)
+    return rows.join(found.where(F.size("items") > 0).select("text_key"), "text_key", "left_anti").select("_row.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -56,9 +81,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    unique = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    taken = mixing.taken_words(mixing.mix_sources(unique)).where("taken > 0")
-    rows = with_row(unique, "doc_id").join(taken, "doc_id")
+    rows = with_keys(docs)
+    taken = mixing.taken_words(mixing.mix_sources(rows.select(F.col("key").alias("doc_id"), "text", "source")))
+    taken = taken.where("taken > 0").withColumnRenamed("doc_id", "key")
+    rows = rows.select("key", "_row").join(taken, "key")
     return rows.select(*[F.col(f"_row.`{c}`") for c in docs.columns if c not in taken.columns[1:]], *taken.columns[1:])
 
 

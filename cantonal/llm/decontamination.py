@@ -151,31 +151,45 @@ def _rows(segment: Segment, doc: np.ndarray, **values: np.ndarray) -> pa.RecordB
     return pa.RecordBatch.from_arrays(columns, ["segment", "first", *kinds])
 
 
-def find_passages(
-    index: DataFrame, items: DataFrame, window: int = WINDOW, slop: int = SLOP, least_words: int = 1
-) -> DataFrame:
-    """Benchmark passages of ``items (item_id, text)`` in the documents of ``index``, one row per document.
+def find_phrases(index: DataFrame, asked: DataFrame, slop: int = 0) -> DataFrame:
+    """Where the documents of ``index`` have the phrases ``asked (phrase, terms)``.
 
-    ``index`` comes from ``write_index``. Returns the columns that it keeps and ``n_words``, ``spans`` (begin
-    and end of the runs of words that lie in some phrase), ``items`` (sorted ids of items with a phrase in
-    the text, as strings) and ``near_items`` (the same, allowing for ``slop``). Phrases of fewer than
-    ``least_words`` words, which are whole items, are left out.
+    Documents are given by ``segment`` and ``first``. Rows have either ``begin`` and ``end`` of a run of words
+    that lie in some phrase, or a ``phrase`` and whether it was found ``near`` by.
     """
-    spark, folder = index.sparkSession, run_dir(index.sparkSession, "passages")
-    owners = materialize(phrases(items, window).where(F.size("terms") >= least_words), f"{folder}/phrases")
-    unique = owners.select("phrase", "terms").dropDuplicates(["phrase"])
-    slices = unique.count() // SLICE_PHRASES + 1
-    hits = spark.createDataFrame([], _HITS)
+    unique = asked.select("phrase", "terms").dropDuplicates(["phrase"])
+    slices = asked.count() // SLICE_PHRASES + 1
+    hits = index.sparkSession.createDataFrame([], _HITS)
     for turn in range(slices):
         part = unique.where(F.pmod("phrase", F.lit(slices)) == turn)
         rows = part.collect()
-        asked = []
+        groups = []
         for length in sorted({len(r.terms) for r in rows}):
             same = [r for r in rows if len(r.terms) == length]
-            asked.append((np.array([r.terms for r in same]), np.array([r.phrase for r in same])))
+            groups.append((np.array([r.terms for r in same]), np.array([r.phrase for r in same])))
         lists = index.join(part.select(F.explode("terms").alias("term")).distinct(), "term", "left_semi")
-        hits = hits.unionByName(whole_segments(lists, index).mapInArrow(by_segment(_search(asked, slop)), _HITS))
-    hits = materialize(hits, f"{folder}/hits")
+        hits = hits.unionByName(whole_segments(lists, index).mapInArrow(by_segment(_search(groups, slop)), _HITS))
+    return hits
+
+
+def contaminated(index: DataFrame, items: DataFrame, window: int = WINDOW, least_words: int = 1) -> DataFrame:
+    """What ``index`` keeps of the documents that hold a phrase of at least ``least_words`` words of an item."""
+    asked = phrases(items, window).where(F.size("terms") >= least_words)
+    asked = materialize(asked, f"{run_dir(index.sparkSession, 'passages')}/phrases")
+    held = find_phrases(index, asked).where("begin IS NOT NULL").select("segment", "first")
+    return index.where("term IS NULL AND n > 0").join(held, ["segment", "first"], "left_semi").select("doc.*")
+
+
+def find_passages(index: DataFrame, items: DataFrame, window: int = WINDOW, slop: int = SLOP) -> DataFrame:
+    """Benchmark passages of ``items (item_id, text)`` in the documents of ``index``, one row per document.
+
+    ``index`` comes from ``write_index``. Returns the columns that it keeps and ``n_words``, ``spans`` (begin
+    and end of the runs of words that lie in some phrase), ``items`` (sorted ids of items with a phrase in
+    the text, as strings) and ``near_items`` (the same, allowing for ``slop``).
+    """
+    folder = run_dir(index.sparkSession, "passages")
+    owners = materialize(phrases(items, window), f"{folder}/phrases")
+    hits = materialize(find_phrases(index, owners, slop), f"{folder}/hits")
 
     place = ["segment", "first"]
     spans = hits.where("begin IS NOT NULL").groupBy(*place)

@@ -45,10 +45,10 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def with_keys(docs: DataFrame) -> DataFrame:
     """``(key, text, source, _row)``: the id is the key; where it is missing or repeated, a hash of id and text."""
-    odd = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("_id"))
-    key = F.col("doc_id").cast("bigint")
-    rows = docs
-    if not odd.isEmpty():
+    key, rows = F.col("doc_id").cast("bigint"), docs
+    n_rows, n_ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if n_ids < n_rows:
+        odd = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("_id"))
         rows = docs.join(odd.withColumn("_odd", F.lit(True)), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
         hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
         key = F.when(F.col("_odd"), hashed).otherwise(key)
@@ -69,8 +69,8 @@ def decontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     # Equal texts hold the same passages, so a hash of the text is enough to find a document again.
     rows = docs.select(F.xxhash64("text", F.length("text")).alias("text_key"), "text", F.struct("*").alias("_row"))
     index = write_index(rows, f"{run_dir(spark, 'word-index')}/corpus", ["text_key"])
-    found = decontamination.find_passages(index, table(spark, root, "benchmark"), slop=0, least_words=LEAST_ITEM_WORDS)
-    return rows.join(found.where(F.size("items") > 0).select("text_key"), "text_key", "left_anti").select("_row.*")
+    found = decontamination.contaminated(index, table(spark, root, "benchmark"), least_words=LEAST_ITEM_WORDS)
+    return rows.select("text_key", "_row").join(found, "text_key", "left_anti").select("_row.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -170,10 +170,11 @@ def load_extract_folder(spark: SparkSession, folder: str, target: str, rejects_t
 
 
 def valid_loads(rows: DataFrame, target: str) -> DataFrame:
-    """The rows (or rejects) of the loads that count for each file; none before the first load."""
+    """The rows (or rejects) of the loads that count for each file; all rows of a table without loads."""
     known = stored(rows.sparkSession, os.path.join(target, LOADS), LOAD_SCHEMA)
     if known is None:
-        return rows.limit(0)
+        # Rows with a load that isn't named are from a first load that stopped midway.
+        return rows.where("load IS NULL")
     return rows.join(valid_files(known).drop("lines"), ["file_name", "load"])
 
 

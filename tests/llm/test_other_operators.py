@@ -99,4 +99,5 @@ def test_pipeline_stages_keep_clashing_columns(spark, odd):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             kept = stage(spark, docs.limit(0) if empty else docs, odd)
             assert kept.columns == docs.columns and kept.count() == (0 if empty else 2)
-    assert corpus_pipeline.STAGES[-1][1](spark, docs, odd).count() == 1
+    # The document without an id is mixed in as well.
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, odd).count() == 2

@@ -11,9 +11,8 @@ facts - so their size is the number of entities, not of facts.
   clusters are numbered by their smallest entity key.
 * ``silhouettes``: exact mean silhouette on unsquared Euclidean distance for many labelings at
   once, from one pass over the entity pairs.
-* ``ward_tree``: the greedy Ward merge tree. Rounds merge all reciprocal nearest neighbours at
-  once (exact for Ward, whose linkage is reducible) until few clusters are left; one task then
-  merges those one by one.
+* ``ward_tree``: the greedy Ward merge tree, in rounds that merge all reciprocal nearest
+  neighbours at once (exact for Ward, whose linkage is reducible).
 
 The exact silhouette and the Ward tree compare every pair of entities, block by block, so their
 work grows with the square of the entity count. The sampled silhouette and the micro-cluster
@@ -25,7 +24,6 @@ from __future__ import annotations
 import math
 import os
 import uuid
-from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -144,6 +142,28 @@ def _blocks(n: int) -> int:
     return max(1, math.ceil(n / BLOCK_ROWS))
 
 
+def _distance_sums(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """Sums of distances from each point of one block to each cluster's members in another, per labeling."""
+    names = ["_i", "_c", "_own", "_other", "_sum", "_count"]
+    if left.empty or right.empty:
+        return pd.DataFrame(columns=names)
+    x, y = np.stack(left["_x"].to_list()), np.stack(right["_x"].to_list())
+    gaps = np.sqrt(sum((x[:, None, d] - y[None, :, d]) ** 2 for d in range(x.shape[1])))
+    own, other = np.stack(left["_l"].to_list()), np.stack(right["_l"].to_list())
+    parts = []
+    for c in range(own.shape[1]):
+        order = np.argsort(other[:, c], kind="stable")
+        clusters, starts, counts = np.unique(other[order, c], return_index=True, return_counts=True)
+        sums = np.add.reduceat(gaps[:, order], starts, axis=1)
+        k = len(clusters)
+        columns = [
+            np.repeat(left["_i"].to_numpy(), k), c, np.repeat(own[:, c], k), np.tile(clusters, len(x)),
+            sums.ravel(), np.tile(counts, len(x)),
+        ]
+        parts.append(pd.DataFrame(dict(zip(names, columns))))
+    return pd.concat(parts)
+
+
 def silhouettes(
     points: DataFrame,
     id_column: str,
@@ -160,30 +180,19 @@ def silhouettes(
     to all points.
     """
     blocks = _blocks(points.count())
-    scored = points if sample is None else points.join(sample.select(id_column), on=id_column)
+    key = F.to_json(F.struct(id_column))
+    row = [key.alias("_i"), F.array(*features).alias("_x"), F.col(labels).alias("_l")]
+    block = F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = scored.select(
-        F.col(id_column).alias("_i"), F.array(*features).alias("_xi"), F.col(labels).alias("_li"),
-        F.pmod(F.xxhash64(id_column), F.lit(blocks)).cast("int").alias("_left"), every_block.alias("_right"),
-    )
-    right = points.select(
-        F.col(id_column).alias("_j"), F.array(*features).alias("_xj"), F.col(labels).alias("_lj"),
-        F.pmod(F.xxhash64(id_column), F.lit(blocks)).cast("int").alias("_right"), every_block.alias("_left"),
-    )
-    pairs = left.join(right, on=["_left", "_right"]).where(F.col("_i") != F.col("_j"))
-    dist = F.sqrt(
-        F.aggregate(
-            F.zip_with("_xi", "_xj", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
-        )
-    )
-    per_label = pairs.select(
-        "_i",
-        dist.alias("_d"),
-        F.posexplode(F.arrays_zip(F.col("_li").alias("own"), F.col("_lj").alias("other"))).alias("_c", "_l"),
-    ).select("_i", "_c", F.col("_l.own").alias("_own"), F.col("_l.other").alias("_other"), "_d")
-    means = per_label.groupBy("_i", "_c", "_own", "_other").agg(
-        F.avg("_d").alias("_mean"), F.count(F.lit(1)).alias("_count")
+    scored = points if sample is None else points.join(sample.select(id_column), on=id_column)
+    left = scored.select(*row, block.alias("_left"), every_block.alias("_right"))
+    right = points.select(*row, block.alias("_right"), every_block.alias("_left"))
+    sums = left.groupBy("_left", "_right").cogroup(right.groupBy("_left", "_right")).applyInPandas(
+        _distance_sums, "_i string, _c int, _own int, _other int, _sum double, _count long"
     )
+    # A point is at distance 0 from itself and doesn't count as a member beside itself.
+    others = F.sum("_count") - F.when(F.col("_own") == F.col("_other"), 1).otherwise(0)
+    means = sums.groupBy("_i", "_c", "_own", "_other").agg(F.try_divide(F.sum("_sum"), others).alias("_mean"))
     per_point = means.groupBy("_i", "_c").agg(
         F.max(F.when(F.col("_own") == F.col("_other"), F.col("_mean"))).alias("_a"),
         F.min(F.when(F.col("_own") != F.col("_other"), F.col("_mean"))).alias("_b"),
@@ -201,106 +210,94 @@ def silhouettes(
 # ----- Ward ---------------------------------------------------------------------------------
 
 
-# One round of reciprocal-nearest-neighbour Ward merging over the active clusters in {view}:
-# every cluster's nearest neighbour by Ward height (ties to the lower id), then, grouped by the
-# unordered pair {a, nn(a)}, two rows mean the clusters are each other's nearest neighbour and
-# merge into cluster {base} + smallest leaf; one row means cluster a stays as it is. The pairs
-# are made block by block.
+# One round of reciprocal-nearest-neighbour Ward merging over the active clusters in {view}. Each
+# cluster ``c`` starts with the fields that order it: the height it was made at, and a rank among
+# clusters of that height. Every cluster's nearest neighbour is found block by block, equal heights
+# going to the neighbour that comes first. Two rows for one pair mean that each is the other's
+# nearest neighbour, and they merge; a cluster with one row stays as it is.
 WARD_ROUND_SQL = """
 WITH a AS (
-  SELECT cid AS a_cid, size AS a_size, centroid AS a_centroid, minleaf AS a_minleaf,
-         pmod(xxhash64(cid), {blocks}) AS a_left, explode(sequence(0L, {blocks} - 1L)) AS a_right
-  FROM {view}
+  SELECT c AS a, pmod(xxhash64(c.cid), {blocks}) AS i, explode(sequence(0L, {blocks} - 1L)) AS j FROM {view}
 ),
 b AS (
-  SELECT cid AS b_cid, size AS b_size, centroid AS b_centroid, minleaf AS b_minleaf,
-         pmod(xxhash64(cid), {blocks}) AS b_right, explode(sequence(0L, {blocks} - 1L)) AS b_left
-  FROM {view}
+  SELECT c AS b, pmod(xxhash64(c.cid), {blocks}) AS j, explode(sequence(0L, {blocks} - 1L)) AS i FROM {view}
 ),
 pairs AS (
-  SELECT a.*, b.*,
-         sqrt(2.0D * a_size * b_size / (a_size + b_size))
-           * sqrt(aggregate(zip_with(a_centroid, b_centroid, (x, y) -> (x - y) * (x - y)), 0.0D, (s, v) -> s + v)) AS h
-  FROM a JOIN b ON a_left = b_left AND a_right = b_right AND a_cid <> b_cid
-),
-nearest AS (
-  SELECT a_cid, a_size, a_centroid, a_minleaf, min(struct(h, b_cid, b_size, b_centroid, b_minleaf)) AS nn
-  FROM pairs GROUP BY a_cid, a_size, a_centroid, a_minleaf
+  SELECT a, b,
+         sqrt(2.0D * a.size * b.size / (a.size + b.size))
+           * sqrt(aggregate(zip_with(a.centroid, b.centroid, (x, y) -> (x - y) * (x - y)), 0.0D, (s, v) -> s + v)) AS h
+  FROM a JOIN b ON a.i = b.i AND a.j = b.j AND a.a.cid <> b.b.cid
 ),
+nearest AS (SELECT a, min(struct(h, b)) AS nn FROM pairs GROUP BY a),
 grouped AS (
-  SELECT count(*) AS rows_,
-         min(struct(a_cid, a_size, a_centroid, a_minleaf, nn.h AS h, nn.b_cid AS b_cid, nn.b_size AS b_size,
-                    nn.b_centroid AS b_centroid, nn.b_minleaf AS b_minleaf)) AS r
-  FROM nearest GROUP BY least(a_cid, nn.b_cid), greatest(a_cid, nn.b_cid)
+  SELECT count(*) = 2 AS merges, min(struct(a AS l, nn.b AS r, greatest(nn.h, a.made, nn.b.made) AS h)) AS p
+  FROM nearest GROUP BY least(a.cid, nn.b.cid), greatest(a.cid, nn.b.cid)
 )
 SELECT
-  CASE WHEN rows_ = 2 THEN CAST({base} AS BIGINT) + least(r.a_minleaf, r.b_minleaf) ELSE r.a_cid END AS cid,
-  CASE WHEN rows_ = 2 THEN r.a_size + r.b_size ELSE r.a_size END AS size,
-  CASE WHEN rows_ = 2
-       THEN zip_with(r.a_centroid, r.b_centroid, (x, y) -> (x * r.a_size + y * r.b_size) / (r.a_size + r.b_size))
-       ELSE r.a_centroid END AS centroid,
-  CASE WHEN rows_ = 2 THEN least(r.a_minleaf, r.b_minleaf) ELSE r.a_minleaf END AS minleaf,
-  CASE WHEN rows_ = 2 THEN {round} END AS round,
-  CASE WHEN rows_ = 2 THEN r.a_cid END AS a,
-  CASE WHEN rows_ = 2 THEN r.b_cid END AS b,
-  CASE WHEN rows_ = 2 THEN r.h END AS h
+  CASE WHEN merges THEN named_struct(
+    'made', p.h,
+    'rank', p.l.rank,
+    'depth', greatest(if(p.l.made = p.h, p.l.depth + 1, 0), if(p.r.made = p.h, p.r.depth + 1, 0)),
+    'cid', {base} + p.l.rank,
+    'size', p.l.size + p.r.size,
+    'centroid', zip_with(p.l.centroid, p.r.centroid, (x, y) -> x + (y - x) * (p.r.size / (p.l.size + p.r.size)))
+  ) ELSE p.l END AS c,
+  CASE WHEN merges THEN p END AS pair
 FROM grouped
 """
 
 
-MERGE_SCHEMA = "round int, new long, a long, b long, h double, size double"
-
+def merge_copies(leaves: DataFrame, n: int, folder: str) -> tuple[DataFrame | None, DataFrame, int]:
+    """The merges at height 0, which come first: those of leaves at the same point.
 
-def _merge_one_by_one(first_id: int, first_round: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Greedy Ward merges of the few clusters that one task gets; equal heights go to the smaller pair.
+    Returns the merges ``(number, left, right, height)`` (None without copies), one cluster per
+    distinct point ``(cid, size, centroid)`` under its number, and how many merges there are.
 
-    Each merge lists the given clusters that it holds as ``members``.
+    With ties going to the smaller pair, the m leaves of a point form a queue: its first two
+    clusters merge, and the new one joins the end. So merge t takes places 2t - 1 and 2t and fills
+    place m + t, and the merges of all points are numbered in the order of their left clusters.
+    Each pass numbers the merges whose left cluster the pass before numbered, about half as many
+    as before, so even a point that holds most leaves takes a logarithmic number of passes.
     """
+    points = leaves.groupBy("centroid").agg(
+        F.min("leaf").alias("first"), F.count(F.lit(1)).alias("m"), F.sum("size").cast("double").alias("size")
+    )
+    points = materialize(points, os.path.join(folder, "points"))
+    copied = points.where("m > 1")
+    if copied.isEmpty():
+        return None, points.select(F.col("first").alias("cid"), "size", "centroid"), 0
+    in_line = with_positions(leaves.join(copied.select("centroid", "first", "m"), on="centroid"), ["first", "leaf"], "at")
+    in_line = materialize(in_line.select("first", "m", "leaf", "at"), os.path.join(folder, "copies"))
+    starts = in_line.where("leaf = first").select("first", F.col("at").alias("start"))
+    newest = in_line.join(starts, on="first").select(
+        "first", "m", (F.col("at") - F.col("start") + 1).alias("place"), F.col("leaf").alias("number")
+    )
+    places, merged = [newest], 0
+    while True:
+        lefts = with_positions(newest.where("place % 2 = 1 AND place < 2 * m - 1"), ["number"], "at")
+        made = lefts.select(
+            "first", "m", F.expr("m + (place + 1) div 2").alias("place"), (F.col("at") + n + merged).alias("number")
+        )
+        newest = materialize(made, os.path.join(folder, f"copies-pass={len(places)}"))
+        count = newest.count()
+        if not count:
+            break
+        places.append(newest)
+        merged += count
+    line = reduce(DataFrame.unionByName, places)
+    pairs = line.where("place < 2 * m - 1").groupBy("first", F.expr("(place + 1) div 2").alias("t")).agg(
+        F.min("number").alias("left"), F.max("number").alias("right")
+    )
+    new = line.where("place > m").select("first", (F.col("place") - F.col("m")).alias("t"), "number")
+    merges = new.join(pairs, on=["first", "t"]).select("number", "left", "right", F.lit(0.0).alias("height"))
+    tops = line.where("place = 2 * m - 1").select("first", "number")
+    clusters = points.join(tops, on="first", how="left").select(
+        F.coalesce("number", "first").alias("cid"), "size", "centroid"
+    )
+    return merges, clusters, merged
 
-    def heights(size: float, centroid: np.ndarray, sizes: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-        gap = np.sqrt(((centroids - centroid) ** 2).sum(axis=1))
-        return np.sqrt(2.0 * size * sizes / (size + sizes)) * gap
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("cid")
-        m = len(rows)
-        ids = rows["cid"].tolist() + [first_id + i for i in range(m - 1)]
-        sizes = np.concatenate([rows["size"].to_numpy(), np.zeros(m - 1)])
-        centroids = np.zeros((2 * m - 1, len(rows["centroid"].iloc[0])))
-        centroids[:m] = np.stack(rows["centroid"].to_list())
-        members = [[cid] for cid in ids[:m]]
-        # Height of each pair, kept in the row of its smaller cluster; infinite once either is merged.
-        pair = np.full((2 * m - 1, 2 * m - 1), np.inf)
-        for i in range(m - 1):
-            pair[i, i + 1 : m] = heights(sizes[i], centroids[i], sizes[i + 1 : m], centroids[i + 1 : m])
-        least = pair.min(axis=1)
-        active = np.arange(2 * m - 1) < m
-        out, height = [], 0.0
-        for step in range(m - 1):
-            new = m + step
-            a = int(least.argmin())
-            b = int(pair[a].argmin())
-            height = max(height, float(pair[a, b]))
-            sizes[new] = sizes[a] + sizes[b]
-            centroids[new] = (centroids[a] * sizes[a] + centroids[b] * sizes[b]) / sizes[new]
-            members.append(members[a] + members[b])
-            out.append((first_round + step, ids[new], ids[a], ids[b], height, sizes[new], members[new]))
-            stale = (least == pair[:, a]) | (least == pair[:, b])
-            pair[[a, b], :] = np.inf
-            pair[:, [a, b]] = np.inf
-            active[[a, b]] = False
-            others = np.flatnonzero(active)
-            pair[others, new] = heights(sizes[new], centroids[new], sizes[others], centroids[others])
-            active[new] = True
-            stale[[a, b]] = True
-            least[stale] = pair[stale].min(axis=1)
-            least[others] = np.minimum(least[others], pair[others, new])
-        return pd.DataFrame(out, columns=["round", "new", "a", "b", "h", "size", "members"])
-
-    return merge
-
-
-def ward_tree(spark: SparkSession, leaves: DataFrame, finish_below: int = 1000) -> tuple[DataFrame, DataFrame, int]:
+
+def ward_tree(spark: SparkSession, leaves: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """The greedy Ward merge tree of weighted points.
 
     ``leaves``: ``(leaf long, size long, centroid array<double>)`` with leaves numbered 0..n-1.
@@ -308,70 +305,76 @@ def ward_tree(spark: SparkSession, leaves: DataFrame, finish_below: int = 1000)
     made at step s numbered n + s - 1, and paths ``(leaf, path)`` listing, bottom-up, every
     cluster the leaf was merged into.
 
-    While more than ``finish_below`` clusters are left, each round finds every cluster's nearest
-    neighbour by Ward height (ties to the lower id), merges every reciprocal pair, and writes the
-    new active set. Ward's linkage is reducible, so this yields the greedy tree (Murtagh 1983).
-    One task merges the last clusters one by one. Equal heights are numbered by the smaller pair
-    there, and by round in the rounds before.
+    Leaves at the same point merge first (``merge_copies``). Then each round finds every cluster's
+    nearest neighbour by Ward height, merges every reciprocal pair, and writes the new active set.
+    Ward's linkage is reducible, so this yields the greedy tree (Murtagh 1983), whose steps are
+    the merges in the order of their heights. No task holds more than two blocks of clusters.
+
+    Equal heights go to the smaller pair. Only among clusters that were themselves merged at one
+    and the same height above 0 does the one with the first left member count as the smaller.
     """
     folder = run_dir(spark, "ward")
-    n = remaining = leaves.count()
-    active = leaves.select(
-        F.col("leaf").alias("cid"), F.col("size").cast("double").alias("size"), "centroid", F.col("leaf").alias("minleaf")
+    n = leaves.count()
+    copies, clusters, merged = merge_copies(leaves, n, folder)
+    cluster = F.struct(
+        F.lit(0.0).alias("made"), F.col("cid").alias("rank"), F.lit(0).alias("depth"), "cid", "size", "centroid"
     )
+    active = materialize(clusters.select(cluster.alias("c")), os.path.join(folder, "clusters"))
+    remaining = n - merged
     rounds = []
-    while remaining > max(finish_below, 1):
+    while remaining > 1:
         view = f"ward_active_{uuid.uuid4().hex}"
-        active.createOrReplaceTempView(view)
-        rnd = len(rounds)
-        state = spark.sql(
-            WARD_ROUND_SQL.format(view=view, base=(rnd + 1) * n, round=rnd, blocks=f"{_blocks(remaining)}L")
-        )
+        active.select("c").createOrReplaceTempView(view)
+        base = 2 * n * (len(rounds) + 1)
+        state = spark.sql(WARD_ROUND_SQL.format(view=view, base=f"{base}L", blocks=f"{_blocks(remaining)}L"))
         # The write cuts the lineage and observes how many merges the round made.
         observed = Observation(f"ward_round_{uuid.uuid4().hex}")
-        state = state.observe(observed, F.count_if(F.col("round").isNotNull()).alias("merged"))
-        active = materialize(state, os.path.join(folder, f"round={rnd}"))
+        state = state.observe(observed, F.count_if(F.col("pair").isNotNull()).alias("merged"))
+        active = materialize(state, os.path.join(folder, f"round={len(rounds)}"))
         spark.catalog.dropTempView(view)
-        rounds.append(
-            active.where(F.col("round").isNotNull()).select("round", F.col("cid").alias("new"), "a", "b", "h", "size")
-        )
+        rounds.append(active.where(F.col("pair").isNotNull()))
         remaining -= observed.get["merged"]
-    last = active.select("cid", "size", "centroid").groupBy().applyInPandas(
-        _merge_one_by_one((len(rounds) + 1) * n, len(rounds)), MERGE_SCHEMA + ", members array<long>"
-    )
-    last = materialize(last, os.path.join(folder, "last"))
-    merges = reduce(DataFrame.unionByName, rounds, last.drop("members"))
-    stepped = with_positions(merges, ["h", "round", "a", "b"], "step")
-    numbers = stepped.select(F.col("new").alias("node"), (F.col("step") + n).alias("number"))
-    left, right = (
-        numbers.select(F.col("node").alias(side), F.col("number").alias(f"{side}_number")) for side in ("a", "b")
-    )
-    ends = [F.coalesce(f"{side}_number", side) for side in ("a", "b")]
-    tree = stepped.join(left, on="a", how="left").join(right, on="b", how="left").select(
-        (F.col("step") + 1).cast("int").alias("step"),
-        F.least(*ends).cast("int").alias("left"),
-        F.greatest(*ends).cast("int").alias("right"),
-        F.col("h").alias("height"),
-        F.col("size").cast("int").alias("size"),
-    )
-    held = last.select(F.explode("members").alias("top"), F.col("new").alias("node"))
+    parts = [] if copies is None else [copies]
     if rounds:
-        early = ancestor_paths(
-            leaves.select("leaf"), reduce(DataFrame.unionByName, rounds), len(rounds), os.path.join(folder, "paths")
-        )
-        tops = early.select("leaf", F.coalesce(F.try_element_at("path", F.lit(-1)), "leaf").alias("top"))
-        above = early.select("leaf", F.explode("path").alias("node")).unionByName(
-            tops.join(held, on="top").select("leaf", "node")
-        )
-    else:
-        above = held.withColumnRenamed("top", "leaf")
-    found = above.join(numbers, on="node").groupBy("leaf").agg(F.array_sort(F.collect_list("number")).alias("path"))
-    paths = leaves.select("leaf").join(found, on="leaf", how="left").select(
-        "leaf", F.coalesce("path", F.array().cast("array<long>")).alias("path")
+        parts.append(_numbered(reduce(DataFrame.unionByName, rounds), n + merged))
+    if not parts:
+        none = spark.createDataFrame([], "step int, left int, right int, height double, size int")
+        return none, leaves.select("leaf", F.array().cast("array<long>").alias("path")), n
+    merges = materialize(reduce(DataFrame.unionByName, parts), os.path.join(folder, "merges"))
+    # A leaf gains at most one ancestor a round, and one for each halving of its point's copies.
+    depth = len(rounds) + (merged.bit_length() + 1 if merged else 0)
+    edges = merges.select(F.col("number").alias("new"), F.col("left").alias("a"), F.col("right").alias("b"))
+    paths = materialize(
+        ancestor_paths(leaves.select("leaf"), edges, depth, os.path.join(folder, "paths")), os.path.join(folder, "leaf-paths")
+    )
+    sizes = paths.join(leaves.select("leaf", "size"), on="leaf").select(F.explode("path").alias("number"), "size")
+    tree = merges.join(sizes.groupBy("number").agg(F.sum("size").alias("size")), on="number").select(
+        (F.col("number") - n + 1).cast("int").alias("step"),
+        F.col("left").cast("int"),
+        F.col("right").cast("int"),
+        "height",
+        F.col("size").cast("int"),
     )
     return tree, paths, n
 
 
+def _numbered(merged: DataFrame, first: int) -> DataFrame:
+    """Number the merges of all rounds from ``first`` on, by height and then by the smaller pair."""
+    order = {"height": "pair.h", "depth": "c.depth"}
+    order |= {f"{side}_{key}": f"pair.{side}.{key}" for side in "lr" for key in ("made", "rank")}
+    flat = merged.select(
+        F.col("c.cid").alias("new"), F.col("pair.l.cid").alias("l"), F.col("pair.r.cid").alias("r"),
+        *[F.col(path).alias(name) for name, path in order.items()],
+    )
+    placed = with_positions(flat, list(order), "at").withColumn("number", F.col("at") + first)
+    for side in "lr":
+        # Clusters from before the first round have their number for an id.
+        numbers = placed.select(F.col("new").alias(side), F.col("number").alias(f"{side}_number"))
+        placed = placed.join(numbers, on=side, how="left")
+    ends = [F.coalesce("l_number", "l"), F.coalesce("r_number", "r")]
+    return placed.select("number", F.least(*ends).alias("left"), F.greatest(*ends).alias("right"), "height")
+
+
 def ancestor_paths(leaves: DataFrame, merges: DataFrame, depth: int, folder: str) -> DataFrame:
     """``(leaf, path)``: every cluster each leaf was merged into, bottom-up, by pointer doubling.
 

@@ -154,15 +154,42 @@ def test_ward_takes_equal_heights_by_the_smaller_pair(spark):
     assert [(r.left, r.right) for r in tree.orderBy("step").collect()] == [(0, 1), (2, 5), (3, 4), (6, 7)]
 
 
+def test_ward_merges_copies_in_greedy_order(spark):
+    """Many leaves at a few points, in mixed order: every tie goes to the smaller pair."""
+    spots = [0.0, 9.0, 0.0, 4.0, 0.0, 9.0, 0.0, 0.0, 4.0, 0.0, 30.0, 9.0, 0.0, 9.0, 0.0, 9.0]
+    leaves = spark.createDataFrame([(i, 1, [x]) for i, x in enumerate(spots)], "leaf long, size long, centroid array<double>")
+    tree, _, _ = ward_tree(spark, leaves)
+    rows = tree.orderBy("step").collect()
+    want = _greedy_ward(np.array(spots)[:, None])
+    assert [(r.left, r.right, r.size) for r in rows] == [(min(a, b), max(a, b), s) for a, b, _, s in want]
+    assert np.allclose([r.height for r in rows], [h for _, _, h, _ in want])
+
+
+def test_ward_takes_equal_gaps_by_the_smaller_pair(spark):
+    """Pairs at equal distances above 0, some sharing a point."""
+    spots = [20.0, 0.0, 1.0, 2.0, 21.0, 40.0, 3.0, 41.0, 42.0]
+    leaves = spark.createDataFrame([(i, 1, [x]) for i, x in enumerate(spots)], "leaf long, size long, centroid array<double>")
+    tree, _, _ = ward_tree(spark, leaves)
+    want = _greedy_ward(np.array(spots)[:, None])
+    got = [(r.left, r.right, r.size) for r in tree.orderBy("step").collect()]
+    assert got == [(min(a, b), max(a, b), s) for a, b, _, s in want]
+
+
+def test_ward_of_one_leaf_has_no_merge(spark):
+    leaves = spark.createDataFrame([(0, 1, [2.0])], "leaf long, size long, centroid array<double>")
+    tree, paths, n = ward_tree(spark, leaves)
+    assert tree.count() == 0 and cut_labels(paths, n, [1]).first().labels == [0]
+
+
 def test_ward_and_silhouettes_in_several_blocks(spark, monkeypatch):
-    """Rounds over blocks, with few clusters left for the last task, give the greedy tree too."""
+    """Rounds over several blocks give the greedy tree too."""
     monkeypatch.setattr(clustering, "BLOCK_ROWS", 16)
     rng = np.random.default_rng(3)
     x = rng.normal(size=(60, 2))
     leaves = spark.createDataFrame(
         [(i, 1, [float(a), float(b)]) for i, (a, b) in enumerate(x)], "leaf long, size long, centroid array<double>"
     )
-    tree, paths, n = ward_tree(spark, leaves, finish_below=9)
+    tree, paths, n = ward_tree(spark, leaves)
     want = _greedy_ward(x)
     rows = tree.orderBy("step").collect()
     assert [(r.left, r.right, r.size) for r in rows] == [(min(a, b), max(a, b), s) for a, b, _, s in want]

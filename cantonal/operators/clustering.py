@@ -214,7 +214,8 @@ def silhouettes(
 # cluster ``c`` starts with the fields that order it: the height it was made at, and a rank among
 # clusters of that height. Every cluster's nearest neighbour is found block by block, equal heights
 # going to the neighbour that comes first. Two rows for one pair mean that each is the other's
-# nearest neighbour, and they merge; a cluster with one row stays as it is.
+# nearest neighbour, and they merge; a cluster with one row stays as it is. Ranks stay below {span},
+# so new ids are unique, and the text is the same in each round, so Spark compiles it once.
 WARD_ROUND_SQL = """
 WITH a AS (
   SELECT c AS a, pmod(xxhash64(c.cid), {blocks}) AS i, explode(sequence(0L, {blocks} - 1L)) AS j FROM {view}
@@ -238,7 +239,7 @@ SELECT
     'made', p.h,
     'rank', p.l.rank,
     'depth', greatest(if(p.l.made = p.h, p.l.depth + 1, 0), if(p.r.made = p.h, p.r.depth + 1, 0)),
-    'cid', {base} + p.l.rank,
+    'cid', (greatest(p.l.cid, p.r.cid) div {span} + 1) * {span} + p.l.rank,
     'size', p.l.size + p.r.size,
     'centroid', zip_with(p.l.centroid, p.r.centroid, (x, y) -> x + (y - x) * (p.r.size / (p.l.size + p.r.size)))
   ) ELSE p.l END AS c,
@@ -325,8 +326,7 @@ def ward_tree(spark: SparkSession, leaves: DataFrame) -> tuple[DataFrame, DataFr
     while remaining > 1:
         view = f"ward_active_{uuid.uuid4().hex}"
         active.select("c").createOrReplaceTempView(view)
-        base = 2 * n * (len(rounds) + 1)
-        state = spark.sql(WARD_ROUND_SQL.format(view=view, base=f"{base}L", blocks=f"{_blocks(remaining)}L"))
+        state = spark.sql(WARD_ROUND_SQL.format(view=view, span=f"{2 * n}L", blocks=f"{_blocks(remaining)}L"))
         # The write cuts the lineage and observes how many merges the round made.
         observed = Observation(f"ward_round_{uuid.uuid4().hex}")
         state = state.observe(observed, F.count_if(F.col("pair").isNotNull()).alias("merged"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import collections
 import decimal
 
-from cantonal.operators.buckets import histogram
+from cantonal.operators.buckets import bucket_width, histogram
 from cantonal.operators.topn import count_rows, median_of, sum_of, top_terms, with_share
 from cantonal.plans.history import history_from_lines, records_by_year
 from cantonal.plans.live import live_totals_job
@@ -42,6 +42,31 @@ def test_histogram_includes_empty_buckets(spark):
     assert [(r.m, r.v) for r in out] == [(1, 5), (2, None), (3, 7)]
 
 
+def test_histogram_of_a_wide_range_starts_at_once(spark):
+    """One far value makes two billion buckets, which are never held together."""
+    df = spark.createDataFrame([(-3, 5), (2, 7), (2_000_000_000, 1)], "m int, v int")
+    out = histogram(df, "m", 1, [F.sum("v").alias("v")])
+    rows = out.take(2000)
+    values = {-3: 5, 2: 7, 2_000_000_000: 1}
+    assert len({r.m for r in rows}) == 2000 and all(r.v == values.get(r.m) for r in rows)
+
+
+def test_histogram_over_several_runs_equals_plain_counts(spark):
+    values = [-2501, -1000, -999, 0, 7, 8, 1999, 2000, 2004]
+    df = spark.createDataFrame([(v,) for v in values], "m int")
+    out = {r.m: r.n for r in histogram(df, "m", 2, [F.count(F.lit(1)).alias("n")]).collect()}
+    counts = collections.Counter(v // 2 * 2 for v in values)
+    assert out == {m: counts.get(m) for m in range(-2502, 2005, 2)}
+    assert histogram(df.limit(0), "m", 2, [F.count(F.lit(1)).alias("n")]).count() == 0
+
+
+def test_bucket_width_follows_the_range(spark):
+    def width(*values):
+        return bucket_width(spark.createDataFrame([(v,) for v in values], "v double"), "v", 10)
+
+    assert [width(1.0, 10.0), width(0.0, 12.0), width(-30.0, 9.0), width(0.0, 99.0), width(None)] == [1, 2, 5, 10, 1]
+
+
 def test_records_by_year_brute_force(spark, odd):
     history = history_from_lines(spark, odd)
     years = collections.Counter(r.year for r in history.select("year").collect() if r.year is not None)

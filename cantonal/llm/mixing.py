@@ -86,6 +86,7 @@ def schedule(targets: DataFrame, block_words: int) -> DataFrame:
     slots; what is left over or missing at the end is dropped or added there.
     """
     spark = targets.sparkSession
+    folder = run_dir(spark, "mix-schedule")
     ends = Window.orderBy("number")
     total = F.sum("target").over(Window.partitionBy())
     shares = targets.where("target >= 0.5").select(
@@ -94,6 +95,7 @@ def schedule(targets: DataFrame, block_words: int) -> DataFrame:
         (F.coalesce(F.sum("target").over(ends.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)) / total).alias("low"),
         F.when(F.lead("number").over(ends).isNull(), F.lit(1.0)).otherwise(F.sum("target").over(ends) / total).alias("high"),
     )
+    shares = materialize(shares, f"{folder}/shares")
     slots, sources = shares.agg(F.coalesce(F.sum("quota"), F.lit(0)), F.count(F.lit(1))).first()
     cells = max(1024, 4 * sources)
     point = F.pmod(F.col("id").cast("double") * F.lit(GOLDEN), F.lit(1.0))
@@ -103,7 +105,8 @@ def schedule(targets: DataFrame, block_words: int) -> DataFrame:
         "cell", F.explode(F.sequence(F.floor(F.col("low") * cells), F.floor(F.least("high", F.lit(1 - 1e-12)) * cells)))
     )
     held = points.join(spans, "cell").where("point >= low AND point < high").select("slot", "number", "quota")
-    held = held.withColumn("chunk", F.floor(F.col("slot") / CHUNK))
+    # Read three times below; written, the join of points with sources runs once and stays small.
+    held = materialize(held.withColumn("chunk", F.floor(F.col("slot") / CHUNK)), f"{folder}/held")
     counts = held.groupBy("number", "chunk").count()
     earlier = Window.partitionBy("number").orderBy("chunk")
     counts = counts.select("number", "chunk", (F.sum("count").over(earlier) - F.col("count")).alias("before"))
@@ -115,7 +118,8 @@ def schedule(targets: DataFrame, block_words: int) -> DataFrame:
     missing = missing.where("count < quota").withColumn("_after", F.sum(F.col("quota") - F.col("count")).over(ends))
     missing = missing.withColumn("rank", F.explode(F.sequence("count", F.col("quota") - 1)))
     last = (F.lit(slots) + F.col("_after") - F.col("quota") + F.col("rank")).alias("slot")
-    return ranked.where("rank < quota").drop("quota").unionByName(missing.select(last, "number", "rank"))
+    slots = ranked.where("rank < quota").drop("quota").unionByName(missing.select(last, "number", "rank"))
+    return materialize(slots, f"{folder}/slots")
 
 
 def mix_sources(

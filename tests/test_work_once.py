@@ -7,7 +7,7 @@ import re
 import pytest
 
 from cantonal.plans.live import live_totals
-from cantonal.plans.live_panels import monthly_foreign_trade
+from cantonal.plans.live_panels import live_summary, monthly_foreign_trade
 from cantonal.plans.profiling import history_describe_job
 from cantonal.schema import HISTORY_LINE_SCHEMA, MEASURES, MESSAGE_SCHEMA
 from cantonal.sources.history import classify_history_lines
@@ -47,7 +47,7 @@ def test_message_parser_is_compiled(spark, tmp_path, capsys, fixed_plans):
 
 
 
-@pytest.mark.parametrize("panel", [monthly_foreign_trade])
+@pytest.mark.parametrize("panel", [live_summary, monthly_foreign_trade])
 def test_panels_parse_the_topic_once(spark, tmp_path, capsys, fixed_plans, panel):
     messages = stored(spark, tmp_path / "messages", MESSAGE_SCHEMA)
     names = ["doc_id", "year", "month", "sector", "province", "canton"]

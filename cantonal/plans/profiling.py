@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cantonal.operators.fence import materialize
 from cantonal.operators.profile import box_stats, describe, duplicate_rows, null_profile
 from cantonal.plans.history import cleaned_history, history_from_lines
 from cantonal.schema import DECLARATION_SCHEMA, MEASURES
-from cantonal.session import table
+from cantonal.session import run_dir, table
 from cantonal.sources.history import FIELDS, drop_incomplete
 
 
@@ -30,8 +31,12 @@ def history_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_describe_job(spark: SparkSession, root: str) -> DataFrame:
-    """Descriptive statistics of each measure over the cleaned history."""
-    return describe(cleaned_history(spark, root), MEASURES)
+    """Descriptive statistics of each measure over the cleaned history.
+
+    The statistics read the measures several times, so these are written first and the lines parsed once.
+    """
+    measures = cleaned_history(spark, root).select(*MEASURES)
+    return describe(materialize(measures, run_dir(spark, "describe")), MEASURES)
 
 
 def declaration_describe_job(spark: SparkSession, root: str) -> DataFrame:

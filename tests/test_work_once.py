@@ -46,6 +46,10 @@ def test_message_parser_is_compiled(spark, tmp_path, capsys, fixed_plans):
     assert longest_method(classify_messages(messages), capsys) < HUGE_METHOD
 
 
+def test_line_parser_is_compiled(spark, tmp_path, capsys, fixed_plans):
+    lines = stored(spark, tmp_path / "lines", HISTORY_LINE_SCHEMA)
+    assert longest_method(classify_history_lines(lines), capsys) < HUGE_METHOD
+
 
 @pytest.mark.parametrize("panel", [live_summary, monthly_foreign_trade])
 def test_panels_parse_the_topic_once(spark, tmp_path, capsys, fixed_plans, panel):
@@ -54,3 +58,14 @@ def test_panels_parse_the_topic_once(spark, tmp_path, capsys, fixed_plans, panel
     opening = spark.createDataFrame([], ", ".join([f"{c} string" for c in names] + [f"{m} float" for m in MEASURES]))
     plan = explained(panel(live_totals(messages, opening)), capsys)
     assert plan.count("FileScan parquet") == 1
+
+
+def test_describe_reads_parsed_measures(spark, tmp_path, capsys):
+    # Made-up extract lines.
+    raw = [bytearray(f"2020;1;A;AZUAY;CUENCA;{n};0;0;0;0;0;0;0;{n},5".encode()) for n in (1, 2, 3, 10)]
+    lines = spark.createDataFrame([("a.csv", i, r) for i, r in enumerate(raw, 1)], HISTORY_LINE_SCHEMA)
+    lines.write.parquet(str(tmp_path / "history_lines.parquet"))
+    found = history_describe_job(spark, str(tmp_path))
+    assert "history_lines" not in explained(found, capsys)
+    first = found.first()
+    assert (first["count"], first["mean"], first.q25, first.q50, first.q75) == (4, 4.0, 1.75, 2.5, 4.75)

@@ -117,7 +117,8 @@ def number_lines(pieces: DataFrame, counts: str, batch_id: int) -> DataFrame:
     )
     write_version(both, counts, batch_id)
     before = read_latest(spark, counts, LINE_COUNTS).select("file_name", "before")
-    lines = pieces.join(sizes, ["file_name", "piece"]).join(before, "file_name")
+    # One row per piece and file: sent to the lines, as joins that sort would bring all lines of a file into one task.
+    lines = pieces.join(F.broadcast(sizes), ["file_name", "piece"]).join(F.broadcast(before), "file_name")
     line_no = (F.col("before") + F.col("_earlier") + F.col("place") + 1).cast("int")
     return lines.select("file_name", line_no.alias("line_no"), "raw")
 

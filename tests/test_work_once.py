@@ -69,3 +69,15 @@ def test_describe_reads_parsed_measures(spark, tmp_path, capsys):
     assert "history_lines" not in explained(found, capsys)
     first = found.first()
     assert (first["count"], first["mean"], first.q25, first.q50, first.q75) == (4, 4.0, 1.75, 2.5, 4.75)
+
+
+def test_lines_get_numbers_without_sorting_files(spark, tmp_path, capsys, fixed_plans):
+    pieces = [("a.csv", 0, 0, b"x"), ("a.csv", 0, 1, b"y"), ("a.csv", 9, 0, b"z"), ("b.csv", 0, 0, b"x")]
+    pieces = spark.createDataFrame(pieces, "file_name string, piece bigint, place int, raw binary")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = history_follow.number_lines(pieces, str(tmp_path / "counts"), 0)
+        assert "SortMergeJoin" not in explained(lines, capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted((r.file_name, r.line_no) for r in lines.collect()) == [("a.csv", 1), ("a.csv", 2), ("a.csv", 3), ("b.csv", 1)]

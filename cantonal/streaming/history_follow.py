@@ -32,6 +32,8 @@ from cantonal.sources.growing_files import GrowingFiles
 from cantonal.sources.history import FIELDS, classify_history_lines
 from cantonal.sources.versions import latest_version, read_latest, write_version
 
+#: A task sorts its lines to find repeated ones, so their number bounds its memory.
+LINES_A_TASK = 50_000
 LINE_COUNTS = "file_name string, before bigint, lines bigint"
 
 
@@ -64,6 +66,12 @@ def _start(stream: DataFrame, write_batch, checkpoint: str, trigger: str, availa
     return writer.start()
 
 
+def distinct_lines(batch: DataFrame) -> DataFrame:
+    """Each line of a batch once, in tasks of about ``LINES_A_TASK`` lines, however large its files are."""
+    tasks = 1 + batch.count() // LINES_A_TASK
+    return batch.repartition(tasks, "file_name", "line_no").dropDuplicates(["file_name", "line_no"])
+
+
 def start_history_follow(
     spark: SparkSession,
     landing: str,
@@ -85,7 +93,7 @@ def start_history_follow(
     name = checkpoint_id(spark, checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_history_lines(batch.dropDuplicates(["file_name", "line_no"]))
+        classified = classify_history_lines(distinct_lines(batch))
         load = write_history(classified, target, rejects, f"{name}.{batch_id}", "keep")
         if echo:
             _echo(spark, target, load)

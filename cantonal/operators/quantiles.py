declaration_describe: sort only the values near the quartiles

Symptom: describing the declaration table took 1539 CPU seconds per GB and shuffled 310 MB for 50 MB of input.
Evidence: exact_quantiles shuffled every distinct value of every measure and ranked them all, to find three ranks a measure.
Fix: count the values around approximate quantiles first, then shuffle and rank only the values next to a wanted rank.
Effect: at 1 GB of input CPU 821 -> 526 s, shuffle 1.98 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.67 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 604 -> 135 MB; at 6 GB of input CPU 3292 -> 2092 s, shuffle 9.45 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 7.49 -> 9.99 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 805 -> 135 MB; with hot keys, at 1 GB of input CPU 823 -> 565 s, shuffle 1.98 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.67 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 604 -> 135 MB.

@@ -1,17 +1,18 @@
 """Exact quantiles by linear interpolation, computed without a single-task buffer.
 
 Spark's ``percentile`` keeps every distinct value of a group in one aggregation buffer, which
-does not hold for a whole fact table. Here the rank of every distinct value is found by a
-distributed running count instead:
+does not hold for a whole fact table. Here only the values near the wanted ranks are sorted:
 
-1. count each distinct ``(column, value)`` (partial aggregation, so a hot value costs one row);
-2. split each column's value range into buckets at approximate quantile bounds, so buckets are
-   balanced in distinct values;
-3. a running count inside each bucket (one shuffle by bucket) plus the counts of all earlier
-   buckets (a tiny table) gives each distinct value its exact rank interval;
+1. cut each column's value range just below and just above each approximate quantile;
+2. count the values of each bucket at and between the cuts, which tells the exact ranks it holds;
+3. a running count over the distinct values of the buckets with a wanted rank gives each of these
+   values its exact rank interval;
 4. for ``p``, the values at 0-based ranks ``floor(p (n - 1))`` and ``ceil(p (n - 1))`` are
    interpolated.
 
+The values are read once for each of the first three steps, and few of them are shuffled. The cuts
+only decide how many: with other cuts the quantiles are the same.
+
 Each step is a bounded, deterministic DataFrame plan; nothing is collected to the driver.
 """
 
@@ -36,57 +37,45 @@ def exact_quantiles(
     buckets: int | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles by a distributed running count (see the module notes)."""
-    buckets = buckets or bucket_count(long)
-    counts = long.groupBy(by, "value").agg(F.count(F.lit(1)).alias("_n"))
-    cut_points = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(by).agg(
-        F.percentile_approx("value", cut_points, max(10000, 10 * buckets)).alias("_bounds"),
-        F.sum("_n").alias("_total"),
+    # A bucket around a quantile holds less than one in ``buckets`` of the values.
+    accuracy = 10 * (buckets or bucket_count(long))
+    cut_points = [min(max(p + side / accuracy, 0.0), 1.0) for p in probs for side in (-2, 2)]
+    bounds = long.groupBy(by).agg(F.percentile_approx("value", cut_points, accuracy).alias("_bounds"))
+    # A value equal to a cut has its own bucket: a frequent value doesn't bring those before it into its task.
+    cuts = [F.col("_bounds")[i] for i in range(len(cut_points))]
+    passed = [F.when(cut < F.col("value"), 2).when(cut == F.col("value"), 1).otherwise(0) for cut in cuts]
+    # One row per column: small, so broadcasting it beside the values is safe.
+    placed = long.join(F.broadcast(bounds), on=by).select(by, "value", sum(passed, F.lit(0)).alias("_bucket"))
+    every = Window.partitionBy(by)
+    earlier = every.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(by, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = sizes.select(
+        "*",
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(every).alias("_total"),
     )
-    # One row per column: small, so broadcasting it beside the distinct values is safe.
-    placed = counts.join(F.broadcast(bounds), on=by).select(
-        by,
-        "value",
-        "_n",
-        "_total",
-        F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("value"))).alias("_bucket"),
+    # The buckets that hold the low or the high rank of a quantile: at most two for each.
+    targets = (
+        sizes.select("*", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+        .withColumn("_pos", F.col("p") * (F.col("_total") - 1))
+        .withColumns({"_lo": F.floor("_pos").cast("long"), "_hi": F.ceil("_pos").cast("long")})
+        .where((F.col("_offset") <= F.col("_hi")) & (F.col("_lo") < F.col("_offset") + F.col("_size")))
+        .select(by, "_bucket", "_offset", "p", "_pos", "_lo", "_hi")
     )
+    near = placed.join(F.broadcast(targets), [by, "_bucket"], "left_semi")
+    counts = near.groupBy(by, "_bucket", "value").agg(F.count(F.lit(1)).alias("_n"))
     within = Window.partitionBy(by, "_bucket").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = placed.withColumn("_cum_in_bucket", F.sum("_n").over(within))
-    bucket_sizes = ranked.groupBy(by, "_bucket").agg(F.sum("_n").alias("_size"))
-    earlier = Window.partitionBy(by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
-    positioned = ranked.join(F.broadcast(offsets.select(by, "_bucket", "_offset")), on=[by, "_bucket"]).select(
-        by,
-        "value",
-        "_total",
-        (F.col("_offset") + F.col("_cum_in_bucket") - F.col("_n")).alias("_first"),
-        (F.col("_offset") + F.col("_cum_in_bucket")).alias("_end"),
-    )
-    targets = bounds.select(
-        by,
-        "_total",
-        F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"),
-    ).select(
-        by,
-        "p",
-        (F.col("p") * (F.col("_total") - 1)).alias("_pos"),
-    ).select(
-        by,
-        "p",
-        "_pos",
-        F.floor("_pos").cast("long").alias("_lo"),
-        F.ceil("_pos").cast("long").alias("_hi"),
+    ranked = counts.withColumn("_cum_in_bucket", F.sum("_n").over(within))
+    end = F.col("_offset") + F.col("_cum_in_bucket")
+    positioned = ranked.join(F.broadcast(targets), [by, "_bucket"]).select(
+        "*", (end - F.col("_n")).alias("_first"), end.alias("_end")
     )
-    # Targets are (columns x probabilities) rows: a bounded table joined by column. One pass
-    # finds, for every target, the distinct values holding its low and its high rank.
     lo_in = (F.col("_first") <= F.col("_lo")) & (F.col("_lo") < F.col("_end"))
     hi_in = (F.col("_first") <= F.col("_hi")) & (F.col("_hi") < F.col("_end"))
     found = (
-        positioned.join(F.broadcast(targets), on=by)
-        .where(lo_in | hi_in)
+        positioned.where(lo_in | hi_in)
         .groupBy(by, "p", "_pos", "_lo")
         .agg(F.max(F.when(lo_in, F.col("value"))).alias("_v_lo"), F.max(F.when(hi_in, F.col("value"))).alias("_v_hi"))
     )

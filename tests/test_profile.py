@@ -38,6 +38,19 @@ def test_exact_quantiles_against_numpy(spark):
         assert abs(got[p] - float(np.quantile(values, p))) < 1e-9
 
 
+def test_quantiles_of_odd_values(spark):
+    nan = float("nan")
+    columns = {"same": [7.0] * 40, "one": [5.0], "two": [-1.0, 1.0], "no": [None, None], "nan": [nan, nan, 1.0, 2.0, 3.0]}
+    rows = [(name, v) for name, values in columns.items() for v in values if v is not None]
+    long = spark.createDataFrame(rows, "column string, value double")
+    got = {(r.column, r.p): r.value for r in exact_quantiles(long, [0.25, 0.5]).collect()}
+    assert got == {
+        ("same", 0.25): 7.0, ("same", 0.5): 7.0, ("one", 0.25): 5.0, ("one", 0.5): 5.0,
+        ("two", 0.25): -0.5, ("two", 0.5): 0.0, ("nan", 0.25): 2.0, ("nan", 0.5): 3.0,
+    }
+    assert exact_quantiles(long.limit(0), [0.5]).collect() == []
+
+
 def test_describe_matches_result_sql(spark, odd):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW declarations AS SELECT * FROM '{os.path.join(odd, 'declarations.parquet')}'")

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from cantonal.operators.quantiles import exact_quantiles
 from cantonal.plans.live import live_totals
 from cantonal.plans.live_panels import live_summary, monthly_foreign_trade
 from cantonal.plans.profiling import history_describe_job
@@ -71,6 +72,22 @@ def test_describe_reads_parsed_measures(spark, tmp_path, capsys):
     assert (first["count"], first["mean"], first.q25, first.q50, first.q75) == (4, 4.0, 1.75, 2.5, 4.75)
 
 
+def most_shuffled(node):
+    """Rows of the largest shuffle in a plan that has run."""
+    own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+    children = node.children()
+    return max(own + [most_shuffled(children.apply(i)) for i in range(children.size())], default=0)
+
+
+@pytest.mark.parametrize(("most", "median"), [(20_000, 9999.5), (9000, 9000.0)])
+def test_quantiles_shuffle_few_values(spark, fixed_plans, most, median):
+    # Distinct values, and the greater half of them the same.
+    values = spark.range(0, 20_000, 1, 2).selectExpr("'x' AS column", f"CAST(least(id, {most}) AS double) AS value")
+    found = exact_quantiles(values, [0.25, 0.5])
+    assert {r.p: r.value for r in found.collect()} == {0.25: 4999.75, 0.5: median}
+    assert 0 < most_shuffled(found._jdf.queryExecution().executedPlan()) < 1000
+
+
 def test_lines_get_numbers_without_sorting_files(spark, tmp_path, capsys, fixed_plans):
     pieces = [("a.csv", 0, 0, b"x"), ("a.csv", 0, 1, b"y"), ("a.csv", 9, 0, b"z"), ("b.csv", 0, 0, b"x")]
     pieces = spark.createDataFrame(pieces, "file_name string, piece bigint, place int, raw binary")

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from cantonal.operators.quantiles import exact_quantiles
+from cantonal.plans.history import read_history_table, write_history
 from cantonal.plans.live import live_totals
 from cantonal.plans.live_panels import live_summary, monthly_foreign_trade
 from cantonal.plans.profiling import history_describe_job
@@ -98,3 +99,19 @@ def test_lines_get_numbers_without_sorting_files(spark, tmp_path, capsys, fixed_
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sorted((r.file_name, r.line_no) for r in lines.collect()) == [("a.csv", 1), ("a.csv", 2), ("a.csv", 3), ("b.csv", 1)]
+
+
+def test_lines_are_parsed_once_for_all_files_of_a_load(spark, tmp_path):
+    target, parsed = str(tmp_path / "history"), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        parsed.add(1)
+        return row
+
+    for turn, known_files in enumerate(["replace", "grow", "keep"], 1):
+        # Made-up extract lines.
+        rows = [(f"{turn}.csv", i, bytearray(f"2020;1;A;AZUAY;CUENCA;{i};0;0;0;0;0;0;0;{i}".encode())) for i in (1, 2, 3)]
+        lines = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(counted), HISTORY_LINE_SCHEMA)
+        write_history(classify_history_lines(lines), target, known_files=known_files)
+        assert parsed.value == 3 * turn
+    assert read_history_table(spark, target).count() == 9

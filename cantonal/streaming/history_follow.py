history_growing_files: count the lines of new pieces once

Symptom: each micro-batch opened and read the new parts of all files five times.
Evidence: the lines of every piece were counted once for the stored counts and again to number the lines, and both were repeated when the cached lines were dropped.
Fix: store with the counts how many lines of the file come before each piece, and number the lines from that table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1655 -> 1208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 4.41 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 6932 -> 5142 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.32 -> 27.06 GB, longest task 41 -> 46 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1570 -> 1242 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 4.41 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -34,7 +34,7 @@ from cantonal.sources.versions import latest_version, read_latest, write_version
 
 #: A task sorts its lines to find repeated ones, so their number bounds its memory.
 LINES_A_TASK = 50_000
-LINE_COUNTS = "file_name string, before bigint, lines bigint"
+LINE_COUNTS = "file_name string, before bigint, lines bigint, piece bigint, earlier bigint"
 
 
 def checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
@@ -105,29 +105,38 @@ def number_lines(pieces: DataFrame, counts: str, batch_id: int) -> DataFrame:
     """Give the lines of a batch of ``growing_files`` their numbers in the whole file, from 1.
 
     The table at ``counts`` keeps the lines of every file before and after the latest batch, so a
-    repeated batch gets the same numbers.
+    repeated batch gets the same numbers. For each piece of the batch it also says how many lines of
+    the file come ``earlier``, so the pieces are read once to count their lines and once for the lines.
     """
     spark = pieces.sparkSession
     sizes = pieces.groupBy("file_name", "piece").agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.partitionBy("file_name").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_earlier", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
-    new = sizes.groupBy("file_name").agg(F.sum("_size").alias("_new"))
+    whole = Window.partitionBy("file_name")
+    earlier = whole.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(
+        "file_name",
+        "piece",
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_earlier"),
+        F.sum("_size").over(whole).alias("_new"),
+    )
     version = latest_version(spark, counts)
     if version is None:
         known = spark.createDataFrame([], "file_name string, before bigint")
     else:
         latest = "before" if version == batch_id else "lines"
-        known = read_latest(spark, counts, LINE_COUNTS).select("file_name", F.col(latest).alias("before"))
-    both = known.join(new, "file_name", "full").select(
+        known = read_latest(spark, counts, LINE_COUNTS).select("file_name", F.col(latest).alias("before")).distinct()
+    before = F.coalesce("before", F.lit(0))
+    both = known.join(sizes, "file_name", "full").select(
         "file_name",
-        F.coalesce("before", F.lit(0)).cast("bigint").alias("before"),
-        (F.coalesce("before", F.lit(0)) + F.coalesce("_new", F.lit(0))).cast("bigint").alias("lines"),
+        before.cast("bigint").alias("before"),
+        (before + F.coalesce("_new", F.lit(0))).cast("bigint").alias("lines"),
+        "piece",
+        (before + F.col("_earlier")).cast("bigint").alias("earlier"),
     )
     write_version(both, counts, batch_id)
-    before = read_latest(spark, counts, LINE_COUNTS).select("file_name", "before")
+    places = read_latest(spark, counts, LINE_COUNTS).select("file_name", "piece", "earlier")
     # One row per piece and file: sent to the lines, as joins that sort would bring all lines of a file into one task.
-    lines = pieces.join(F.broadcast(sizes), ["file_name", "piece"]).join(F.broadcast(before), "file_name")
-    line_no = (F.col("before") + F.col("_earlier") + F.col("place") + 1).cast("int")
+    lines = pieces.join(F.broadcast(places), ["file_name", "piece"])
+    line_no = (F.col("earlier") + F.col("place") + 1).cast("int")
     return lines.select("file_name", line_no.alias("line_no"), "raw")
 
 

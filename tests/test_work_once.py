@@ -101,6 +101,31 @@ def test_lines_get_numbers_without_sorting_files(spark, tmp_path, capsys, fixed_
     assert sorted((r.file_name, r.line_no) for r in lines.collect()) == [("a.csv", 1), ("a.csv", 2), ("a.csv", 3), ("b.csv", 1)]
 
 
+def test_numbered_lines_are_read_twice(spark, tmp_path):
+    """Once to count them and once for themselves; files without new lines keep their count."""
+    read = spark.sparkContext.accumulator(0)
+    schema = "file_name string, piece bigint, place int, raw binary"
+
+    def batch(rows):
+        def counted(row):
+            read.add(1)
+            return row
+
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), schema)
+
+    def numbers(rows, batch_id):
+        lines = history_follow.number_lines(batch(rows), str(tmp_path / "counts"), batch_id)
+        return sorted((r.file_name, r.line_no) for r in lines.collect())
+
+    first = [("a", 0, 0, b"x"), ("a", 0, 1, b"y"), ("a", 9, 0, b"z"), ("b", 0, 0, b"x")]
+    assert numbers(first, 0) == [("a", 1), ("a", 2), ("a", 3), ("b", 1)]
+    assert read.value == 2 * len(first)
+    # The same batch again, then one without the first file, then one with both.
+    assert numbers(first, 0) == [("a", 1), ("a", 2), ("a", 3), ("b", 1)]
+    assert numbers([("b", 5, 0, b"y"), ("b", 7, 0, b"z")], 1) == [("b", 2), ("b", 3)]
+    assert numbers([("a", 20, 0, b"x"), ("b", 9, 0, b"x")], 2) == [("a", 4), ("b", 4)]
+
+
 def test_lines_are_parsed_once_for_all_files_of_a_load(spark, tmp_path):
     target, parsed = str(tmp_path / "history"), spark.sparkContext.accumulator(0)
 
